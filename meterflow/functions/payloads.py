@@ -11,22 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.schemas import METER_VALUES, PAYLOAD_TOP, PLUG_ENERGY, PLUG_TEMPERATURE
+from meterflow.schemas import METER_VALUES, PAYLOAD_FULL, PAYLOAD_TOP, PLUG_ENERGY, PLUG_TEMPERATURE
 
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def _object(text: Column, schema: str) -> Column:
-    """Parse `text` as a JSON object with `schema`; null unless it is one."""
-    parsed = F.from_json(text, schema + ", _corrupt string", _PERMISSIVE)
+def parse_object(text: Column | str, schema: str) -> Column:
+    """Parse `text` with `schema`; the ``_corrupt`` field holds the text when it is not a JSON object.
+
+    This is the expensive step; `valid_object` is the cheap check on its result.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(text, schema + ", _corrupt string", _PERMISSIVE)
+
+
+def valid_object(parsed: Column) -> Column:
+    """The parsed object, or null if the text was null or not a JSON object."""
     return F.when(parsed.isNotNull() & parsed.getField("_corrupt").isNull(), parsed)
 
 
+def _object(text: Column, schema: str) -> Column:
+    return valid_object(parse_object(text, schema))
+
+
 def parse_payload(payload: Column | str) -> Column:
     """Top level of a meter or plug payload; null if it is not a JSON object."""
-    text = F.col(payload) if isinstance(payload, str) else payload
-    parsed = F.from_json(text, PAYLOAD_TOP, _PERMISSIVE)
-    return F.when(parsed.isNotNull() & parsed.getField("_corrupt").isNull(), parsed)
+    return _object(F.col(payload) if isinstance(payload, str) else payload, PAYLOAD_TOP)
 
 
 def meter_values(mt681_text: Column) -> Column:
@@ -44,14 +54,22 @@ def plug_temperature_object(text: Column) -> Column:
     return _object(text, PLUG_TEMPERATURE)
 
 
+def parse_numbers(text: Column) -> Column:
+    """Elements of a JSON array as doubles (null where not a number); null if not an array."""
+    return F.transform(F.from_json(text, "array<string>"), lambda x: x.try_cast("double"))
+
+
+def all_numbers(values: Column) -> Column:
+    """`values` if every element is a number, else null."""
+    return F.when(F.forall(values, lambda v: v.isNotNull()), values)
+
+
 def number_list(text: Column) -> Column:
     """A JSON array of numbers (quoted allowed) as array<double>.
 
     Null if the text is not an array or any element is not a number.
     """
-    items = F.from_json(text, "array<string>")
-    values = F.transform(items, lambda x: x.try_cast("double"))
-    return F.when(F.forall(values, lambda v: v.isNotNull()), values)
+    return all_numbers(parse_numbers(text))
 
 
 def as_number(text: Column) -> Column:

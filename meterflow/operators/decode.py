@@ -10,11 +10,18 @@ from meterflow.functions import payloads as P
 from meterflow.functions.scalars import epoch_to_utc, local_to_utc, minute_energy_to_watts, topic_device, wh_to_kwh
 from meterflow.operators.filters import filter_topics
 from meterflow.operators.joins import unique_devices
+from meterflow.sources.messages import spread
 
 # Reasons a subscribed message is quarantined, in the order they are tested.
 REJECT_REASONS = ("unknown_device", "invalid_json", "missing_field", "short_by_minute", "bad_time")
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add `columns`, computed exactly once per row, however later steps filter on them."""
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Parse every subscribed message once and add its decoded values and reject reason.
 
@@ -23,59 +30,77 @@ def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) ->
     ``watts`` (the per-minute power array) and ``reason`` (null when the
     message decodes). Repeated messages stay repeated.
     """
-    subs = filter_topics(messages).withColumn(
+    subs = spread(filter_topics(messages)).withColumn(
         "kind", F.when(F.col("topic") == METER_TOPIC, "meter").otherwise("plug")
     )
     subs = subs.withColumn("device", F.when(F.col("kind") == "plug", topic_device("topic")))
     subs = subs.join(unique_devices(devices), ["site_id", "device"], "left")
-
-    j = P.parse_payload("payload")
-    mt = P.meter_values(j.getField("MT681"))
-    en = P.plug_energy(j.getField("aenergy"))
-    temp = P.plug_temperature_object(j.getField("temperature"))
-    parsed = subs.select(
-        "*",
-        j.alias("_j"),
-        mt.alias("_mt"),
-        en.alias("_en"),
-        temp.alias("_temp"),
-    )
     is_meter = F.col("kind") == "meter"
     is_plug = F.col("kind") == "plug"
-    by_minute = P.number_list(F.col("_en.by_minute"))
-    minute_ts = P.as_integer(F.col("_en.minute_ts"))
-    values = parsed.select(
+
+    # Each payload is parsed once with the schema of both kinds. Only a
+    # payload that parse rejects is parsed again level by level, which tells
+    # text that is not a JSON object apart from an object with a malformed
+    # field. Parses are produced by one-row generators: the optimizer does
+    # not push later filters (on the reject reason, say) below a generator,
+    # so it cannot rewrite them to run the parses again inside the filter.
+    full = evaluate_once(subs, _full=P.parse_object("payload", P.PAYLOAD_FULL))
+    full = full.withColumn("_ok", F.col("_full").isNotNull() & F.col("_full._corrupt").isNull())
+    ok = F.col("_ok")
+    retry = ~ok & F.col("payload").isNotNull()
+    top = evaluate_once(full, _jr=F.when(retry, P.parse_object("payload", P.PAYLOAD_TOP)))
+    top = top.withColumn("_j", P.valid_object(F.col("_jr"))).drop("_jr")
+    nested = evaluate_once(
+        top,
+        _mtr=F.when(retry & is_meter, P.parse_object(F.col("_j.MT681"), P.METER_VALUES)),
+        _enr=F.when(retry & is_plug, P.parse_object(F.col("_j.aenergy"), P.PLUG_ENERGY)),
+        _tempr=F.when(retry & is_plug, P.parse_object(F.col("_j.temperature"), P.PLUG_TEMPERATURE)),
+    )
+    nested = nested.select(
+        "*",
+        P.valid_object(F.col("_mtr")).alias("_mt"),
+        P.valid_object(F.col("_enr")).alias("_en"),
+        P.valid_object(F.col("_tempr")).alias("_temp"),
+    ).drop("_mtr", "_enr", "_tempr")
+    by_minute_text = F.when(retry & is_plug, P.parse_numbers(F.col("_en.by_minute")))
+    by_minute_full = F.transform(F.col("_full.aenergy.by_minute"), lambda x: x.try_cast("double"))
+    nested = evaluate_once(nested, _bm=F.when(ok, by_minute_full).otherwise(by_minute_text))
+
+    def field(full_path: str, retry_path: str) -> Column:
+        return F.when(ok, F.col(full_path)).otherwise(F.col(retry_path))
+
+    values = nested.select(
         *messages.columns,
         "kind",
         "device",
         "room",
-        F.col("_j").alias("_j"),
-        F.col("_j.Time").alias("local_text"),
-        P.as_number(F.col("_mt.Power_cur")).alias("_power"),
-        P.as_number(F.col("_mt.Total_in")).alias("_in"),
-        P.as_number(F.col("_mt.Total_out")).alias("_out"),
-        P.as_number(F.col("_j.apower")).alias("_apower"),
-        P.as_number(F.col("_en.total")).alias("_total"),
-        by_minute.alias("_by_minute"),
-        minute_ts.alias("minute_ts"),
-        P.as_number(F.col("_temp.tC")).alias("temperature"),
+        (ok | F.col("_j").isNotNull()).alias("_object"),
+        field("_full.Time", "_j.Time").alias("local_text"),
+        P.as_number(field("_full.MT681.Power_cur", "_mt.Power_cur")).alias("_power"),
+        P.as_number(field("_full.MT681.Total_in", "_mt.Total_in")).alias("_in"),
+        P.as_number(field("_full.MT681.Total_out", "_mt.Total_out")).alias("_out"),
+        P.as_number(field("_full.apower", "_j.apower")).alias("_apower"),
+        P.as_number(field("_full.aenergy.total", "_en.total")).alias("_total"),
+        P.all_numbers(F.col("_bm")).alias("_by_minute"),
+        P.as_integer(field("_full.aenergy.minute_ts", "_en.minute_ts")).alias("minute_ts"),
+        P.as_number(field("_full.temperature.tC", "_temp.tC")).alias("temperature"),
     )
+    values = values.withColumn("_meter_time", F.when(is_meter, local_to_utc("local_text", zone)))
+    values = values.withColumn("_watts", F.when(is_plug, minute_energy_to_watts("_by_minute")))
     meter_missing = (
         F.col("local_text").isNull() | F.col("_power").isNull() | F.col("_in").isNull() | F.col("_out").isNull()
     )
     plug_missing = (
         F.col("_apower").isNull() | F.col("_total").isNull() | F.col("_by_minute").isNull() | F.col("minute_ts").isNull()
     )
-    meter_time = local_to_utc("local_text", zone)
     reason: Column = (
         F.when(is_plug & F.col("room").isNull(), "unknown_device")
-        .when(F.col("_j").isNull(), "invalid_json")
+        .when(~F.col("_object"), "invalid_json")
         .when(is_meter & meter_missing, "missing_field")
         .when(is_plug & plug_missing, "missing_field")
         .when(is_plug & (F.size("_by_minute") < 2), "short_by_minute")
-        .when(is_meter & meter_time.isNull(), "bad_time")
+        .when(is_meter & F.col("_meter_time").isNull(), "bad_time")
     )
-    watts = minute_energy_to_watts("_by_minute")
     return values.select(
         *messages.columns,
         "kind",
@@ -83,13 +108,13 @@ def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) ->
         "room",
         "local_text",
         "minute_ts",
-        F.when(is_meter, meter_time).otherwise(epoch_to_utc("minute_ts")).alias("time"),
+        F.when(is_meter, F.col("_meter_time")).otherwise(epoch_to_utc("minute_ts")).alias("time"),
         F.when(is_meter, F.col("_power")).alias("watt"),
         F.when(is_meter, F.col("_in")).alias("kwh_total_in"),
         F.when(is_meter, F.col("_out")).alias("kwh_total_out"),
         F.when(is_plug, F.col("_apower")).alias("watt_now"),
-        F.when(is_plug, watts).alias("watts"),
-        F.when(is_plug, F.get(watts, 1)).alias("watt_last"),
+        F.col("_watts").alias("watts"),
+        F.get(F.col("_watts"), 1).alias("watt_last"),
         F.when(is_plug, wh_to_kwh("_total", KWH_DIGITS)).alias("kwh_total"),
         "temperature",
         reason.alias("reason"),
