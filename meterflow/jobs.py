@@ -223,7 +223,8 @@ def series_order(spark, data_dir):
 def filter_time(spark, data_dir):
     """Merged meter rows in the 30-day look-back before the latest reading, after 2024-06-01."""
     m = merged_meter(spark, data_dir)
-    return filters.filter_time(m, after=report_after(), now=latest_time(m), lookback_seconds=REPORT_LOOKBACK_SECONDS)
+    now = latest_time(table(spark, data_dir, "meter_readings"))
+    return filters.filter_time(m, after=report_after(), now=now, lookback_seconds=REPORT_LOOKBACK_SECONDS)
 
 
 def utc_to_local(spark, data_dir):
@@ -389,10 +390,21 @@ def _report(meter: DataFrame, pv: DataFrame, now) -> DataFrame:
     return energy.daily_report(meter, pv, report_after(), now, KEYS).select(*DAY_COLUMNS)
 
 
+def stored_now(spark, data_dir):
+    """Latest reading time of the meter store and the PV plugs.
+
+    Merging never adds or removes a time, so the raw tables give the same
+    value as the merged series with a scan of one column.
+    """
+    pv = table(spark, data_dir, "plug_readings").join(
+        store.pv_rooms(table(spark, data_dir, "sites")), ["site_id", "room"], "left_semi")
+    return latest_time(table(spark, data_dir, "meter_readings"), pv)
+
+
 def daily_savings_report(spark, data_dir):
     """Per site and local day over the last 30 days: import, export, PV and saved kWh."""
     m, p = merged_meter(spark, data_dir), merged_pv(spark, data_dir)
-    return _report(m, p, latest_time(m, p))
+    return _report(m, p, stored_now(spark, data_dir))
 
 
 def report_tsv_export(spark, data_dir):
@@ -405,7 +417,7 @@ def report_tsv_export(spark, data_dir):
 def minute_report_export(spark, data_dir):
     """Per-minute meter, PV, load and saving over the report window, written as TSV."""
     m, p = merged_meter(spark, data_dir), merged_pv(spark, data_dir)
-    out = energy.minute_report(m, p, report_after(), latest_time(m, p), KEYS)
+    out = energy.minute_report(m, p, report_after(), stored_now(spark, data_dir), KEYS)
     folder = scratch_folder(spark, "minute-report")
     tsv.tsv_sink(out, folder)
     return tsv.tsv_scan(spark, folder, schemas.MINUTE_REPORT)
@@ -414,7 +426,7 @@ def minute_report_export(spark, data_dir):
 def report_snapshot(spark, data_dir, folder: str | None = None, now=None):
     """The report's meter query, reused from a snapshot younger than three hours."""
     m = merged_meter(spark, data_dir)
-    now = now or latest_time(m)
+    now = now or latest_time(table(spark, data_dir, "meter_readings"))
     after = report_after()
     folder = folder or scratch_folder(spark, "snapshots")
     params = {"source": f"{data_dir}/meter_readings", "after": after.isoformat(), "lookback_s": REPORT_LOOKBACK_SECONDS}
@@ -439,7 +451,7 @@ def backfill_meter_gaps(spark, data_dir):
     """Estimates written back for the meter's gap minutes of the last day."""
     rows = _meter_rows(spark, data_dir)
     merged = ingest.merged_meter_store(rows)
-    now = latest_time(merged)
+    now = latest_time(rows)
     folder = scratch_folder(spark, "backfill-meter")
     bf.write_estimates(spark, bf.meter_backfill_rows(merged, now), f"{folder}/meter_readings",
                        ingest.METER_STORE, bf.stamp_after(rows))
@@ -451,7 +463,7 @@ def backfill_pv_gaps(spark, data_dir):
     rows = _plug_rows(spark, data_dir)
     sites = table(spark, data_dir, "sites")
     pv = store.merged_pv(rows, sites)
-    now = latest_time(pv)
+    now = latest_time(rows.join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
     folder = scratch_folder(spark, "backfill-pv")
     bf.write_estimates(spark, bf.pv_backfill_rows(pv, sites, now), f"{folder}/plug_readings",
                        ingest.PLUG_STORE, bf.stamp_after(rows))
@@ -473,7 +485,7 @@ def backfill_then_report(spark, data_dir):
     meter_rows, plug_rows = _meter_rows(spark, data_dir), _plug_rows(spark, data_dir)
     sites = table(spark, data_dir, "sites")
     m, p = ingest.merged_meter_store(meter_rows), store.merged_pv(plug_rows, sites)
-    now = latest_time(m, p)
+    now = stored_now(spark, data_dir)
     stamp = max(bf.stamp_after(meter_rows), bf.stamp_after(plug_rows))
     folder = scratch_folder(spark, "backfill-report")
     bf.write_estimates(spark, bf.meter_backfill_rows(m, now), f"{folder}/meter_readings", ingest.METER_STORE, stamp)
@@ -488,7 +500,7 @@ def backfill_then_report(spark, data_dir):
 def backfill_idempotence(spark, data_dir, max_rounds: int = 5):
     """The merged meter store after repeating the backfill until it stops changing."""
     rows = _meter_rows(spark, data_dir)
-    now = latest_time(ingest.merged_meter_store(rows))
+    now = latest_time(rows)
     folder = scratch_folder(spark, "backfill-rounds")
     path = f"{folder}/meter_readings"
     current = rows

@@ -158,7 +158,9 @@ def resample_minutes(
     """One row per series and one-minute bucket [m, m + 60 s) that holds rows, labelled m.
 
     `means` take the unweighted mean of their non-null values; `lasts` the
-    value of the latest row where they are non-null. The grouping includes
+    value of the latest row where they are non-null. When the rows carry
+    ``prev_<time>``, each bucket gets the label of the previous bucket as
+    ``prev_<time>``. The grouping includes
     the day chunk, which a minute never crosses, so it reuses the chunk
     partitioning instead of shuffling again.
     """
@@ -166,6 +168,9 @@ def resample_minutes(
     df = with_chunk(df, time)
     aggs = [F.avg(c).alias(c) for c in means]
     aggs += [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(time))).alias(c) for c in lasts]
+    if f"prev_{time}" in df.columns:
+        # The bucket before this one holds the row before this bucket's first row.
+        aggs.append(minute_start(F.min_by(f"prev_{time}", time)).alias(f"prev_{time}"))
     return df.groupBy(*keys, CHUNK, minute_start(time).alias("_minute")).agg(*aggs).withColumnRenamed("_minute", time)
 
 
@@ -203,6 +208,28 @@ def missing_minutes(buckets: DataFrame, keys: Sequence[str], carry: Sequence[str
     return gaps.select(*keys, F.timestamp_micros("_m").alias(time), *carry)
 
 
+def with_minutes_before(buckets: DataFrame, time: str = "time") -> DataFrame:
+    """Expand each bucket into the empty minutes since the previous bucket plus itself.
+
+    Adds ``_own``: true on the bucket's own row. One pass over the buckets,
+    with long gaps split by day first so no generated array exceeds a day
+    of minutes. Needs ``prev_<time>``.
+    """
+    at = F.unix_micros(F.col(time))
+    lo = F.coalesce(F.unix_micros(F.col(f"prev_{time}")) + _MINUTE_MICROS, at)
+    day = F.col("_d")
+    days = F.sequence(lo - F.pmod(lo, F.lit(_DAY_MICROS)), at - F.pmod(at, F.lit(_DAY_MICROS)), F.lit(_DAY_MICROS))
+    pieces = buckets.withColumn("_lo", lo).withColumn("_at", at).withColumn("_d", F.explode(days))
+    minutes = F.sequence(F.greatest(F.col("_lo"), day), F.least(F.col("_at"), day + (_DAY_MICROS - _MINUTE_MICROS)),
+                         F.lit(_MINUTE_MICROS))
+    out = pieces.withColumn("_m", F.explode(minutes))
+    return (
+        out.withColumn("_own", F.col("_m") == F.col("_at"))
+        .withColumn(time, F.timestamp_micros("_m"))
+        .drop("_lo", "_at", "_d", "_m")
+    )
+
+
 def densify_minutes(
     buckets: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = "time"
 ) -> DataFrame:

@@ -18,10 +18,10 @@ from meterflow.functions.scalars import fill_from, round_half_even
 from meterflow.operators.timeseries import (
     counter_power,
     fill_backward,
-    missing_minutes,
     resample_minutes,
     rolling_mean,
     with_chunk,
+    with_minutes_before,
     with_previous,
 )
 
@@ -60,18 +60,23 @@ def resample_pv(pv: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
 
 
 def _repair(buckets: DataFrame, keys: Sequence[str], power: str, estimate_of: str, counters: Sequence[str]) -> DataFrame:
-    """Complete a bucket series: measured power where present, else the backward-filled estimate."""
+    """Complete a bucket series: measured power where present, else the backward-filled estimate.
+
+    Each bucket expands into the empty minutes before it, which take its
+    estimate, and itself; counters exist only on the bucket's own minute.
+    """
     keys = list(keys)
     est = fill_backward(buckets, keys, estimate_of, "_estimate")
-    est = with_previous(est, keys, [])
-    real = est.select(*keys, "time", fill_from(power, "_estimate", WATT_DIGITS).alias(power), *counters)
-    empty = missing_minutes(est, keys, ["_estimate"]).select(
+    grid = with_minutes_before(est)
+    own = F.col("_own")
+    return grid.select(
         *keys,
         "time",
-        round_half_even("_estimate", WATT_DIGITS).alias(power),
-        *[F.lit(None).cast("double").alias(c) for c in counters],
+        F.when(own, fill_from(power, "_estimate", WATT_DIGITS))
+        .otherwise(round_half_even("_estimate", WATT_DIGITS))
+        .alias(power),
+        *[F.when(own, F.col(c)).alias(c) for c in counters],
     )
-    return real.unionByName(empty)
 
 
 def fill_meter_gaps(meter: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
@@ -96,19 +101,20 @@ def fill_pv_gaps(pv: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame
 def densified_meter(meter: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Meter minute buckets with the empty minutes between them listed as nulls."""
     keys = list(keys)
-    b = with_previous(resample_meter(meter, keys), keys, [])
+    grid = with_minutes_before(resample_meter(meter, keys))
     values = ["watt", "derived", "kwh_total_in", "kwh_total_out"]
-    real = b.select(*keys, "time", *values)
-    empty = missing_minutes(b, keys).select(*keys, "time", *[F.lit(None).cast("double").alias(v) for v in values])
-    return real.unionByName(empty)
+    return grid.select(*keys, "time", *[F.when(F.col("_own"), F.col(v)).alias(v) for v in values])
 
 
 def backward_estimate(meter: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
-    """Each meter minute's estimate: its derived mean, else the next later minute's."""
+    """Each meter minute's estimate: its derived mean, else the next later minute's.
+
+    Empty minutes have no derived value, so they take the estimate of the
+    bucket after them; the fill runs over the buckets before they expand.
+    """
     keys = list(keys)
-    grid = densified_meter(meter, keys)
-    filled = fill_backward(grid, keys, "derived", "estimate")
-    return filled.select(*keys, "time", "estimate")
+    est = fill_backward(resample_meter(meter, keys), keys, "derived", "estimate")
+    return with_minutes_before(est).select(*keys, "time", "estimate")
 
 
 def meter_gap_estimates(meter: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
