@@ -28,7 +28,7 @@ from meterflow.operators import decode, filters, joins, timeseries
 from meterflow.operators.registers import register_meter_rows, scale_registers as scale
 from meterflow.plans import backfill as bf
 from meterflow.plans import energy, ingest, repair
-from meterflow.session import scratch_folder, use_utc
+from meterflow.session import materialize, scratch_folder, use_utc
 from meterflow.sources import messages as msg
 from meterflow.sources import snapshot, store, tsv
 
@@ -53,12 +53,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return store.read_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet", declared)
 
 
-def merged_meter(spark, data_dir) -> DataFrame:
-    return store.merge_meter(table(spark, data_dir, "meter_readings"))
+def merged_meter(spark, data_dir, reused: bool = True) -> DataFrame:
+    """Merged meter series; `reused` materializes it for plans that read it in several branches."""
+    m = store.merge_meter(table(spark, data_dir, "meter_readings"))
+    return materialize(m) if reused else m
 
 
-def merged_pv(spark, data_dir) -> DataFrame:
-    return store.merged_pv(table(spark, data_dir, "plug_readings"), table(spark, data_dir, "sites"))
+def merged_pv(spark, data_dir, reused: bool = True) -> DataFrame:
+    """Merged PV series; `reused` materializes it for plans that read it in several branches."""
+    p = store.merged_pv(table(spark, data_dir, "plug_readings"), table(spark, data_dir, "sites"))
+    return materialize(p) if reused else p
 
 
 def latest_time(*frames: DataFrame):
@@ -192,7 +196,7 @@ def extract_power(spark, data_dir):
 
 def store_merge_meter(spark, data_dir):
     """The meter log merged into one point per site and second, latest write per field."""
-    return merged_meter(spark, data_dir)
+    return merged_meter(spark, data_dir, reused=False)
 
 
 def store_merge_plug(spark, data_dir):
@@ -217,32 +221,32 @@ def select_pv_room(spark, data_dir):
 
 def series_order(spark, data_dir):
     """Merged meter series sorted by site and time."""
-    return timeseries.order_by_time(merged_meter(spark, data_dir), KEYS)
+    return timeseries.order_by_time(merged_meter(spark, data_dir, reused=False), KEYS)
 
 
 def filter_time(spark, data_dir):
     """Merged meter rows in the 30-day look-back before the latest reading, after 2024-06-01."""
-    m = merged_meter(spark, data_dir)
+    m = merged_meter(spark, data_dir, reused=False)
     now = latest_time(table(spark, data_dir, "meter_readings"))
     return filters.filter_time(m, after=report_after(), now=now, lookback_seconds=REPORT_LOOKBACK_SECONDS)
 
 
 def utc_to_local(spark, data_dir):
     """Merged meter instants as Europe/Berlin wall-clock time and local day."""
-    m = merged_meter(spark, data_dir)
+    m = merged_meter(spark, data_dir, reused=False)
     local = S.utc_to_local("time")
     return m.select("site_id", "time", local.alias("local_time"), F.to_date(local).alias("day"))
 
 
 def format_utc(spark, data_dir):
     """Merged meter instants rendered as UTC text with a trailing Z."""
-    return merged_meter(spark, data_dir).select("site_id", "time", S.format_utc("time").alias("time_text"))
+    return merged_meter(spark, data_dir, reused=False).select("site_id", "time", S.format_utc("time").alias("time_text"))
 
 
 def tsv_snapshot_scan(spark, data_dir):
     """Merged meter rows written as a TSV snapshot and read back with declared types."""
     folder = scratch_folder(spark, "tsv-snapshot")
-    tsv.tsv_sink(merged_meter(spark, data_dir), folder)
+    tsv.tsv_sink(merged_meter(spark, data_dir, reused=False), folder)
     return tsv.tsv_scan(spark, folder, schemas.METER)
 
 
@@ -319,23 +323,23 @@ def gap_minutes(spark, data_dir):
 
 def counter_span(spark, data_dir):
     """Increase of each meter counter over the whole period per site."""
-    return timeseries.counter_span(merged_meter(spark, data_dir), KEYS,
+    return timeseries.counter_span(merged_meter(spark, data_dir, reused=False), KEYS,
                                    {"span_in": "kwh_total_in", "span_out": "kwh_total_out"})
 
 
 def daily_first_counters(spark, data_dir):
     """First meter counter readings of each local day, empty days listed."""
-    return energy.daily_first_counters(merged_meter(spark, data_dir), KEYS)
+    return energy.daily_first_counters(merged_meter(spark, data_dir, reused=False), KEYS)
 
 
 def next_day_delta(spark, data_dir):
     """Daily counter increase from one local day's first reading to the next day's."""
-    return energy.meter_daily_delta(merged_meter(spark, data_dir), KEYS)
+    return energy.meter_daily_delta(merged_meter(spark, data_dir, reused=False), KEYS)
 
 
 def daily_import_export(spark, data_dir):
     """kWh imported and exported per site and local day, the last day left out."""
-    return energy.daily_import_export(merged_meter(spark, data_dir), KEYS)
+    return energy.daily_import_export(merged_meter(spark, data_dir, reused=False), KEYS)
 
 
 # ---------------------------------------------------------------- energy
@@ -425,7 +429,7 @@ def minute_report_export(spark, data_dir):
 
 def report_snapshot(spark, data_dir, folder: str | None = None, now=None):
     """The report's meter query, reused from a snapshot younger than three hours."""
-    m = merged_meter(spark, data_dir)
+    m = merged_meter(spark, data_dir, reused=False)
     now = now or latest_time(table(spark, data_dir, "meter_readings"))
     after = report_after()
     folder = folder or scratch_folder(spark, "snapshots")

@@ -74,3 +74,15 @@ def local_session(app: str = "meterflow", cores: int = 8, shuffle_partitions: in
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Write `df` to the checkpoint folder and read it from there from now on.
+
+    For a result that several later branches of one plan read (a merged
+    series feeding windows, day summaries and joins): it is computed once,
+    and its lineage is cut, so a lost executor re-reads it instead of
+    recomputing the merge.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
