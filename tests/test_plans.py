@@ -27,8 +27,5 @@ def test_series_windows_are_partitioned_by_day(spark, data_root):
     windows = [line for line in text.splitlines() if "Window [" in line and "time" in line.split("windowspecdefinition")[-1]]
     assert windows
     for line in windows:
-        spec = line.split("windowspecdefinition(")[1]
-        if "_chunk" in spec.split(",")[1] or "_chunk" in spec.split(",")[0]:
-            continue
-        # A window over a series that is not split by day may only order days, never rows.
-        assert "_chunk" in spec, line
+        # Every window either splits the series by day or runs over day summaries ordered by day.
+        assert "_chunk" in line.split("windowspecdefinition(")[1], line
