@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, language, mixing, sharding
+from meterflow.llm import bpe, language, minhash, mixing, pii, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     docs = _documents(spark, data_dir).select("doc_id", "source", "text")
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    found = minhash.near_duplicates(_documents(spark, data_dir))
+    return found.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return pii.report(pii.find(_documents(spark, data_dir)))
