@@ -124,7 +124,9 @@ def encode(docs: DataFrame, spec: str, text: str = "text", ids: str = "ids") ->
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         codec = _codec(shared.value)
-        return [pa.array([codec.encode(t.as_py() or "") for t in batch.column(text)], pa.list_(pa.int32()))]
+        coded = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in batch.column(text)]  # lists of ints take nine times the room
+        ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*coded, np.zeros(0, np.int32)])))]
 
     return add_columns(docs, compute, [T.StructField(ids, T.ArrayType(T.IntegerType()))])
 
@@ -135,7 +137,7 @@ def decode(docs: DataFrame, spec: str, ids: str = "ids", text: str = "decoded")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         codec = _codec(shared.value)
-        return [pa.array([codec.decode(x.as_py() or []) for x in batch.column(ids)], pa.string())]
+        return [pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(ids)], pa.string())]
 
     return add_columns(docs, compute, [T.StructField(text, T.StringType())])
 

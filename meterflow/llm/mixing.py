@@ -27,7 +27,7 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 
 #: Documents per range of sampling keys.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, language, minhash, mixing, pii, sharding
+from meterflow.llm import bpe, covertree, fuzzy, language, minhash, mixing, pii, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return pii.report(pii.find(_documents(spark, data_dir)))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited version and with the next document."""
+    return fuzzy.compare_with_next(_documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return covertree.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
