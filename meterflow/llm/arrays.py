@@ -30,7 +30,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+BYTE_HASH = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 
 
 def slices(column: pa.Array, at_most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -64,7 +64,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
             row[0] = 1
             _powers[k] = np.cumprod(row)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((_BYTE[data] if data.dtype == np.uint8 else data) * _powers[0][:n], out=total[1:])
+    np.cumsum((BYTE_HASH[data] if data.dtype == np.uint8 else data) * _powers[0][:n], out=total[1:])
     return mix((total[end] - total[start]) * _powers[1][start] + (end - start).astype(np.uint64))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, covertree, fuzzy, language, minhash, mixing, pii, sharding
+from meterflow.llm import automaton, bpe, columns, covertree, fuzzy, language, minhash, mixing, pii, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,15 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return covertree.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def remove_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps without windows of 20 words that start earlier, too."""
+    left = automaton.remove_repeats(_documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps without strings of 100 bytes that start earlier, too."""
+    left = columns.remove_repeats(_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
