@@ -107,10 +107,12 @@ def mix(
     inside = inside.withColumn("left", F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(upto), F.lit(0)))
     cut = inside.where("left > 0 and left <= size").select(F.col("of").alias("cut_of"), F.col("draw").alias("cut_draw"), F.col("key").alias("cut_key"), "left")
     plan = materialize(plan.join(cut, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of", "n", "ranges"))
+    plan = plan.select(F.struct("*").alias("_plan"))
 
     order = F.struct(F.col("_draw"), F.col(key))
-    edge = F.struct(F.col("cut_draw"), F.col("cut_key"))
-    more = F.when(F.col("cut_draw").isNull(), 0).when(order < edge, F.col("size")).when(order == edge, F.col("left")).otherwise(0)
-    out = sized.join(plan, F.col(source).eqNullSafe(F.col("of")))
-    out = out.withColumn("taken", (F.col("passes") * F.col("size") + more).cast("long"))
-    return out.select(*rows.columns, *own)
+    of = lambda name: F.col(f"_plan.{name}")
+    edge = F.struct(of("cut_draw"), of("cut_key"))
+    more = F.when(of("cut_draw").isNull(), 0).when(order < edge, F.col("size")).when(order == edge, of("left")).otherwise(0)
+    out = sized.join(plan, F.col(source).eqNullSafe(of("of")))
+    taken = (of("passes") * F.col("size") + more).cast("long")
+    return out.select(*rows.columns, "size", of("source_size"), of("target"), taken.alias("taken"))
