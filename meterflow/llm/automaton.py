@@ -13,10 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import map_batches, span_hashes, words
-from meterflow.llm.repeats import Passages, covered, earlier_spans
+from meterflow.llm.repeats import Passages, covered, mark_repeats
 
 #: Words in a window, and in its anchor.
 WINDOW = 20
@@ -94,13 +93,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``kept`` joins the words that stay by one space. Null and empty texts have
     no words; a text shorter than a window, or without an id, stays whole.
     """
-    spans = earlier_spans(docs, key, text, word_units, match_words, WINDOW, ANCHOR, split=True)
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(spans, "id", "left")
+    rows = mark_repeats(docs, key, text, word_units, match_words, WINDOW, ANCHOR, split=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for value, found in zip(batch.column("text"), batch.column("spans"), strict=True):
+            for value, found in zip(batch.column("body"), batch.column("spans"), strict=True):
                 parts = (value.as_py() or "").encode().split()
                 gone = covered([(s["start"], s["end"]) for s in found.as_py() or []], len(parts))
                 kept = [parts[k] for k in np.flatnonzero(~gone)] if gone.any() else parts

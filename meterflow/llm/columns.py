@@ -15,10 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import BYTE_HASH, map_batches
-from meterflow.llm.repeats import Passages, covered, earlier_spans
+from meterflow.llm.repeats import Passages, covered, mark_repeats
 
 #: Bytes in a window, and in its anchor.
 WINDOW = 100
@@ -81,13 +80,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     empty texts have none; a text shorter than a window, or without an id,
     stays whole.
     """
-    spans = earlier_spans(docs, key, text, byte_units, match_bytes, WINDOW, ANCHOR, split=False)
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(spans, "id", "left")
+    rows = mark_repeats(docs, key, text, byte_units, match_bytes, WINDOW, ANCHOR, split=False)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for value, found in zip(batch.column("text"), batch.column("spans"), strict=True):
+            for value, found in zip(batch.column("body"), batch.column("spans"), strict=True):
                 raw = (value.as_py() or "").encode()
                 if found.as_py():
                     gone = covered([(s["start"], s["end"]) for s in found.as_py()], len(raw))

@@ -22,11 +22,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import map_batches, sliding_min, slices, span_hashes
-from meterflow.session import materialize
 
 #: Passages with one anchor that one shard takes.
 SHARD_PASSAGES = 1_000
@@ -86,7 +85,7 @@ def _occurrences(docs: DataFrame, units: Units, window: int, anchor: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for row, data, offsets in slices(batch.column("text")):
+            for row, data, offsets in slices(batch.column("body")):
                 text, start, count, at, key = runs(units, data, offsets, window, anchor)
                 place = (start << 20) | (count << 10) | (at - start)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[row + text]), pa.array(place)], names=["key", "id", "place"])
@@ -100,7 +99,7 @@ def _passages(chosen: DataFrame, units: Units, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("runs")
-            for row, data, offsets in slices(batch.column("text")):
+            for row, data, offsets in slices(batch.column("body")):
                 start, end, first, _ = units(data, offsets)
                 rows = lists.slice(row, len(offsets) - 1)
                 owner = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
@@ -115,7 +114,7 @@ def _passages(chosen: DataFrame, units: Units, window: int) -> DataFrame:
                 shard = np.where(copies > SHARD_PASSAGES, ids.to_numpy() % (copies // SHARD_PASSAGES + 1) + 1, 0)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(shard), ids, pa.array(place), text], names=["key", "shard", "id", "place", "passage"])
 
-    return map_batches(chosen.select("id", "text", "runs"), run, "key long, shard long, id long, place long, passage binary")
+    return map_batches(chosen.select("id", "body", "runs"), run, "key long, shard long, id long, place long, passage binary")
 
 
 def _window_codes(passages: Passages, rows: np.ndarray, windows: np.ndarray, window: int, split: bool) -> list[bytes]:
@@ -129,15 +128,17 @@ def _window_codes(passages: Passages, rows: np.ndarray, windows: np.ndarray, win
     return codes
 
 
-def earlier_spans(docs: DataFrame, key: str, text: str, units: Units, matcher: Matcher, window: int, anchor: int, split: bool) -> DataFrame:
-    """Return (``id``, ``spans``): the units of each document that repeated windows cover.
+def mark_repeats(docs: DataFrame, key: str, text: str, units: Units, matcher: Matcher, window: int, anchor: int, split: bool) -> DataFrame:
+    """Return (``id``, ``body``, ``spans``) for every row: the units of its text that repeated windows cover.
 
     A window is repeated if an equal one starts earlier: in a document with a
-    smaller id, or before it in the same one. Spans are (start, end), sorted;
-    documents without any are left out, as are rows without an id. Rows that
+    smaller id, or before it in the same one. Spans are (start, end), sorted,
+    and null where there are none, as for rows without id or text. Rows that
     share an id count as one document. `split` tells that units are words.
     """
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
+    whole = "id is not null and body is not null"
+    docs = rows.where(whole)
     found = _occurrences(docs, units, window, anchor)
     repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     chosen = found.join(repeated, "key").groupBy("id").agg(F.collect_list(F.struct("key", "place", "copies")).alias("runs"))
@@ -163,12 +164,14 @@ def earlier_spans(docs: DataFrame, key: str, text: str, units: Units, matcher: M
             low = starts[open_] + number[open_]
             yield _spans(block.document[owner[open_]], low, low + window, codes)
 
-    spans = materialize(map_batches(passages, match, "id long, start long, end long, code binary"))
-    across = spans.where("code is not null")
-    firsts = across.groupBy("code").agg(F.min(F.struct("id", "start")).alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    across = across.join(firsts, "code").where(F.struct("id", "start") != F.col("least"))
-    every = spans.where("code is null").select("id", "start", "end").union(across.select("id", "start", "end"))
-    return every.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = map_batches(passages, match, "id long, start long, end long, code binary")
+    # a code occurs once per shard at most; spans without one stand for themselves
+    across = Window.partitionBy("code", F.when(F.col("code").isNull(), F.col("id")))
+    spans = spans.withColumn("least", F.min(F.struct("id", "start")).over(across)).where("code is null or struct(id, start) <> least")
+    spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    # both joins deal out the same rows by id, so that texts move once
+    marked = docs.join(spans, "id", "left").select("id", "body", "spans")
+    return marked.union(rows.where(f"not ({whole})").withColumn("spans", F.lit(None)))
 
 
 def _spans(ids: np.ndarray, start: np.ndarray, end: np.ndarray, codes: list[bytes] | None) -> pa.RecordBatch:
