@@ -26,9 +26,9 @@ def spec():
     level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
     added = {"id": len(vocab), "content": "<|end|>", "single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": True}
     model = {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None, "end_of_word_suffix": None, "fuse_unk": False,
-             "byte_fallback": False, "ignore_merges": False, "vocab": {t: k for k, t in enumerate([*vocab, "<|end|>"])}, "merges": merges}
+             "byte_fallback": False, "ignore_merges": False, "vocab": {t: k for k, t in enumerate([*vocab, "<|end|>"])}, "merges": merges}
     return json.dumps({"version": "1.0", "truncation": None, "padding": None, "added_tokens": [added], "normalizer": None,
-                       "pre_tokenizer": level, "post_processor": None, "decoder": level, "model": model})
+                       "pre_tokenizer": level, "post_processor": None, "decoder": level, "model": model})
 
 
 def odd_texts(rng):

@@ -112,7 +112,7 @@ def plain_spans(text):
 def test_fixed_forms_equal_a_plain_search(spark):
     # Addresses and numbers made up for the test.
     pieces = ["a.b@mail.example", "x@y", "@", "a@b.c@d.e", "a@b.c.", "10.0.0.255", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
-              "+49 30 (123) 4567", "+1", "++49 301234567", "4111111111111111", "0" * 15, "é", "日", ".", "-", " ", "7", "+4111111111111111", "1.1.1.1@a.b"]
+              "+49 30 (123) 4567", "+1", "++49 301234567", "4111111111111111", "0" * 15, "é", "日", ".", "-", " ", "7", "+4111111111111111", "1.1.1.1@a.b"]
     rng = random.Random(9)
     texts = [None, "", "1" * 20_000, "a" * 20_000, "a@" * 5_000, "1." * 5_000] + ["".join(rng.choice(pieces) + rng.choice(["", " ", ","]) for _ in range(12)) for _ in range(300)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
