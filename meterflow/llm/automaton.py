@@ -100,7 +100,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             out = []
             for value, found in zip(batch.column("body"), batch.column("spans"), strict=True):
                 parts = (value.as_py() or "").encode().split()
-                gone = covered([(s["start"], s["end"]) for s in found.as_py() or []], len(parts))
+                gone = covered([(s["start"], s["end"]) for s in found.as_py() or []], len(parts), WINDOW)
                 kept = [parts[k] for k in np.flatnonzero(~gone)] if gone.any() else parts
                 out.append((len(parts), len(parts) - len(kept), b" ".join(kept).decode()))
             total, removed, left = zip(*out, strict=True) if out else ((), (), ())

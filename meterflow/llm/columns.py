@@ -88,7 +88,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for value, found in zip(batch.column("body"), batch.column("spans"), strict=True):
                 raw = (value.as_py() or "").encode()
                 if found.as_py():
-                    gone = covered([(s["start"], s["end"]) for s in found.as_py()], len(raw))
+                    gone = covered([(s["start"], s["end"]) for s in found.as_py()], len(raw), WINDOW)
                     left = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                     out.append((len(raw), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()), left))
                 else:

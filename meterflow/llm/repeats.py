@@ -12,6 +12,9 @@ share their anchor, the short run of units in them with the least hash. So
 An anchor may occur in a third of all documents. Its passages are dealt over
 several shards. Windows that are the first of their shard are then compared
 across shards by a digest of their content; repeated ones are few by then.
+
+Whole copies of an earlier text take no part in this: all their windows repeat,
+and none of them tells anything about other texts that the first copy doesn't.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import map_batches, sliding_min, slices, span_hashes
+from meterflow.session import materialize
 
 #: Passages with one anchor that one shard takes.
 SHARD_PASSAGES = 1_000
@@ -33,6 +37,9 @@ SHARD_PASSAGES = 1_000
 #: Passages that a matcher gets at a time; groups are never divided.
 BATCH_PASSAGES = 8_000
 
+#: End of a span that reaches to the end of its text.
+OPEN = 1 << 62
+
 #: Units of `data`: start and end of each, number of the first of each text (and their count), a hash of each.
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -128,21 +135,33 @@ def _window_codes(passages: Passages, rows: np.ndarray, windows: np.ndarray, win
     return codes
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Return (``copy_id``, ``copied``): documents whose text a smaller id has, too, with the hashes of those texts."""
+    codes = docs.select("id", F.xxhash64("body", F.lit(1)).alias("h1"), F.xxhash64("body", F.lit(2)).alias("h2"))
+    firsts = codes.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = codes.join(firsts, ["h1", "h2"]).where("id <> first")
+    return materialize(later.groupBy(F.col("id").alias("copy_id")).agg(F.collect_set("h1").alias("copied")))
+
+
 def mark_repeats(docs: DataFrame, key: str, text: str, units: Units, matcher: Matcher, window: int, anchor: int, split: bool) -> DataFrame:
     """Return (``id``, ``body``, ``spans``) for every row: the units of its text that repeated windows cover.
 
     A window is repeated if an equal one starts earlier: in a document with a
     smaller id, or before it in the same one. Spans are (start, end), sorted,
-    and null where there are none, as for rows without id or text. Rows that
-    share an id count as one document. `split` tells that units are words.
+    and null where there are none, as for rows without id or text; that of a
+    whole copy has an open end. Rows that share an id count as one document.
+    `split` tells that units are words.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body"))
     whole = "id is not null and body is not null"
-    docs = rows.where(whole)
-    found = _occurrences(docs, units, window, anchor)
+    copies = _copies(rows.where(whole))
+    copy = F.coalesce(F.array_contains("copied", F.xxhash64("body", F.lit(1))), F.lit(False))
+    docs = rows.where(whole).join(copies, F.col("id") == F.col("copy_id"), "left").select("id", "body", copy.alias("copy"))
+    single = docs.where("not copy").select("id", "body")
+    found = _occurrences(single, units, window, anchor)
     repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     chosen = found.join(repeated, "key").groupBy("id").agg(F.collect_list(F.struct("key", "place", "copies")).alias("runs"))
-    passages = _passages(docs.join(chosen, "id"), units, window)
+    passages = _passages(single.join(chosen, "id"), units, window)
     passages = passages.repartition("key", "shard").sortWithinPartitions("key", "shard", "id", "place")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +188,9 @@ def mark_repeats(docs: DataFrame, key: str, text: str, units: Units, matcher: Ma
     across = Window.partitionBy("code", F.when(F.col("code").isNull(), F.col("id")))
     spans = spans.withColumn("least", F.min(F.struct("id", "start")).over(across)).where("code is null or struct(id, start) <> least")
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    # both joins deal out the same rows by id, so that texts move once
-    marked = docs.join(spans, "id", "left").select("id", "body", "spans")
+    # every join deals out the same rows by id, so that texts move once
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(OPEN).alias("end")))
+    marked = docs.join(spans, "id", "left").select("id", "body", F.when(F.col("copy"), everything).otherwise(F.col("spans")).alias("spans"))
     return marked.union(rows.where(f"not ({whole})").withColumn("spans", F.lit(None)))
 
 
@@ -208,10 +228,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield ready(held)
 
 
-def covered(spans: list[tuple[int, int]] | np.ndarray, length: int) -> np.ndarray:
-    """Which of `length` units lie in any of the spans."""
+def covered(spans: list[tuple[int, int]], length: int, window: int) -> np.ndarray:
+    """Which of `length` units lie in any of the spans; none if no window fits."""
     change = np.zeros(length + 1, np.int64)
-    if len(spans):
+    if len(spans) and length >= window:
         start, end = np.minimum(np.asarray(spans).reshape(-1, 2), length).T
         np.add.at(change, start, 1)
         np.add.at(change, end, -1)
