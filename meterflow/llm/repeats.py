@@ -184,9 +184,9 @@ def mark_repeats(docs: DataFrame, key: str, text: str, units: Units, matcher: Ma
             yield _spans(block.document[owner[open_]], low, low + window, codes)
 
     spans = map_batches(passages, match, "id long, start long, end long, code binary")
-    # a code occurs once per shard at most; spans without one stand for themselves
-    across = Window.partitionBy("code", F.when(F.col("code").isNull(), F.col("id")))
-    spans = spans.withColumn("least", F.min(F.struct("id", "start")).over(across)).where("code is null or struct(id, start) <> least")
+    # a digest occurs once per shard at most; spans without one have their id as code and stand for themselves
+    across = Window.partitionBy("code").orderBy("id", "start")
+    spans = spans.withColumn("place", F.rank().over(across)).where("octet_length(code) = 8 or place > 1")
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     # every join deals out the same rows by id, so that texts move once
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(OPEN).alias("end")))
@@ -195,7 +195,8 @@ def mark_repeats(docs: DataFrame, key: str, text: str, units: Units, matcher: Ma
 
 
 def _spans(ids: np.ndarray, start: np.ndarray, end: np.ndarray, codes: list[bytes] | None) -> pa.RecordBatch:
-    codes = pa.nulls(len(ids), pa.binary()) if codes is None else pa.array(codes, pa.binary())
+    own = pa.Array.from_buffers(pa.binary(8), len(ids), [None, pa.py_buffer(ids.astype(np.int64).tobytes())])
+    codes = own.cast(pa.binary()) if codes is None else pa.array(codes, pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(start), pa.array(end), codes], names=["id", "start", "end", "code"])
 
 
