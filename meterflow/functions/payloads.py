@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.schemas import METER_VALUES, PAYLOAD_FULL, PAYLOAD_TOP, PLUG_ENERGY, PLUG_TEMPERATURE
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -78,5 +78,17 @@ def as_number(text: Column) -> Column:
 
 
 def as_integer(text: Column) -> Column:
-    """A JSON integer, quoted or not, as bigint; null otherwise."""
-    return text.try_cast("bigint")
+    """A whole JSON number, quoted or not, as bigint; null otherwise. ``12.0`` is whole."""
+    exact = text.try_cast("decimal(38,9)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
+def single_object(payload: Column | str) -> Column:
+    """Whether nothing but one JSON value is in the text; parsers stop at its end and ignore what follows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
+def quoted_meter_value(payload: Column | str) -> Column:
+    """Whether a meter payload has a reading in quotes; meters send plain numbers."""
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    return F.coalesce(payload.rlike(r'"(Power_cur|Total_in|Total_out)"\s*:\s*"'), F.lit(False))

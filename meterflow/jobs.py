@@ -25,7 +25,7 @@ from meterflow.constants import DEFAULT_AFTER, METER_FIELDS, METER_TOPIC, REPORT
 from meterflow.functions import payloads as P
 from meterflow.functions import scalars as S
 from meterflow.operators import decode, filters, joins, timeseries
-from meterflow.operators.registers import register_meter_rows, scale_registers as scale
+from meterflow.operators.registers import scale_registers as scale
 from meterflow.plans import backfill as bf
 from meterflow.plans import energy, ingest, repair
 from meterflow.session import materialize, scratch_folder, use_utc
@@ -67,7 +67,7 @@ def merged_pv(spark, data_dir, reused: bool = True) -> DataFrame:
 
 def latest_time(*frames: DataFrame):
     """Latest `time` over the given frames (a single scalar)."""
-    values = [f.agg(F.max("time")).first()[0] for f in frames]
+    values = [filters.scalar_instant(f.agg(F.max("time"))) for f in frames]
     values = [v for v in values if v is not None]
     return max(values) if values else None
 
@@ -390,10 +390,6 @@ def drop_last_day(spark, data_dir):
     return timeseries.drop_last_day(align_days(spark, data_dir), KEYS)
 
 
-def _report(meter: DataFrame, pv: DataFrame, now) -> DataFrame:
-    return energy.daily_report(meter, pv, report_after(), now, KEYS).select(*DAY_COLUMNS)
-
-
 def stored_now(spark, data_dir):
     """Latest reading time of the meter store and the PV plugs.
 
@@ -405,28 +401,60 @@ def stored_now(spark, data_dir):
     return latest_time(table(spark, data_dir, "meter_readings"), pv)
 
 
-def daily_savings_report(spark, data_dir):
+def report_inputs(spark, data_dir, after=None, now=None, snapshots: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Merged meter and PV series of the report window.
+
+    Only rows inside the window are merged. The result is kept under
+    `snapshots` and reused by later reports for three hours.
+    """
+    after, now = after or report_after(), now or stored_now(spark, data_dir)
+    snapshots = snapshots or scratch_folder(spark, "snapshots")
+
+    def kept(name: str, merge) -> DataFrame:
+        rows = energy.report_window(table(spark, data_dir, name), after, now)
+        params = {"source": f"{data_dir}/{name}", "after": str(after), "lookback_s": REPORT_LOOKBACK_SECONDS}
+        return snapshot.cached_snapshot(spark, lambda: merge(rows), snapshots, params, now or after)
+
+    return kept("meter_readings", store.merge_meter), kept("plug_readings", lambda p: store.merged_pv(p, table(spark, data_dir, "sites")))
+
+
+def write_report(spark, meter: DataFrame, pv: DataFrame, folder: str) -> DataFrame:
+    """Write the daily report and each site's total import as TSV under `folder`; return the report."""
+    minutes = materialize(energy.repaired_minutes(meter, pv, KEYS).select("site_id", "time", "meter", "kwh_saved"))
+    tsv.tsv_sink(energy.total_import(minutes, KEYS), f"{folder}/total_import")
+    days = joins.align_days(energy.daily_energy(meter, pv, KEYS), energy.daily_saved_energy(minutes, KEYS), KEYS)
+    tsv.tsv_sink(timeseries.drop_last_day(days, KEYS).select(*DAY_COLUMNS), f"{folder}/days", single_file=True)
+    return tsv.tsv_scan(spark, f"{folder}/days", schemas.DAILY_REPORT)
+
+
+def daily_savings_report(spark, data_dir, after=None, now=None, snapshots: str | None = None, folder: str | None = None):
     """Per site and local day over the last 30 days: import, export, PV and saved kWh."""
-    m, p = merged_meter(spark, data_dir), merged_pv(spark, data_dir)
-    return _report(m, p, stored_now(spark, data_dir))
+    meter, pv = report_inputs(spark, data_dir, after, now, snapshots)
+    return write_report(spark, meter, pv, folder or scratch_folder(spark, "daily-report"))
 
 
-def report_tsv_export(spark, data_dir):
+def report_tsv_export(spark, data_dir, folder: str | None = None):
     """The daily report written as TSV with a header and read back."""
-    folder = scratch_folder(spark, "daily-report")
-    tsv.tsv_sink(daily_savings_report(spark, data_dir), folder, single_file=True)
-    return tsv.tsv_scan(spark, folder, schemas.DAILY_REPORT)
+    return daily_savings_report(spark, data_dir, folder=folder)
 
 
-def minute_report_export(spark, data_dir):
+def minute_report_export(spark, data_dir, after=None, now=None):
     """Per-minute meter, PV, load and saving over the report window, written as TSV."""
-    m, p = merged_meter(spark, data_dir), merged_pv(spark, data_dir)
-    out = energy.minute_report(m, p, report_after(), stored_now(spark, data_dir), KEYS)
+    meter, pv = report_inputs(spark, data_dir, after, now)
+    out = energy.repaired_minutes(meter, pv, KEYS).select("site_id", "time", "meter", "pv", "load", "saving")
     folder = scratch_folder(spark, "minute-report")
     tsv.tsv_sink(out, folder)
     return tsv.tsv_scan(spark, folder, schemas.MINUTE_REPORT)
 
 
+def _report_of(spark, meter_rows: DataFrame, plug_rows: DataFrame, sites: DataFrame, now) -> DataFrame:
+    """The report over store rows, which are cut to its window before they are merged."""
+    window = lambda rows: energy.report_window(rows, report_after(), now)
+    meter = materialize(ingest.merged_meter_store(window(meter_rows)))
+    pv = materialize(store.merged_pv(window(plug_rows), sites, ingest.STORE_ORDER))
+    return write_report(spark, meter, pv, scratch_folder(spark, "daily-report"))
+
+
 def report_snapshot(spark, data_dir, folder: str | None = None, now=None):
     """The report's meter query, reused from a snapshot younger than three hours."""
     m = merged_meter(spark, data_dir, reused=False)
@@ -490,25 +518,23 @@ def backfill_then_report(spark, data_dir):
     sites = table(spark, data_dir, "sites")
     m, p = ingest.merged_meter_store(meter_rows), store.merged_pv(plug_rows, sites)
     now = stored_now(spark, data_dir)
-    stamp = max(bf.stamp_after(meter_rows), bf.stamp_after(plug_rows))
+    stamp = bf.stamp_after(meter_rows, plug_rows)
     folder = scratch_folder(spark, "backfill-report")
     bf.write_estimates(spark, bf.meter_backfill_rows(m, now), f"{folder}/meter_readings", ingest.METER_STORE, stamp)
     bf.write_estimates(spark, bf.pv_backfill_rows(p, sites, now), f"{folder}/plug_readings", ingest.PLUG_STORE, stamp)
     all_meter = meter_rows.unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE))
     all_plug = plug_rows.unionByName(_written(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
-    m2 = ingest.merged_meter_store(all_meter)
-    p2 = store.merged_pv(all_plug, sites, ingest.STORE_ORDER)
-    return _report(m2, p2, now)
+    return _report_of(spark, all_meter, all_plug, sites, now)
 
 
-def backfill_idempotence(spark, data_dir, max_rounds: int = 5):
+def backfill_idempotence(spark, data_dir):
     """The merged meter store after repeating the backfill until it stops changing."""
     rows = _meter_rows(spark, data_dir)
     now = latest_time(rows)
     folder = scratch_folder(spark, "backfill-rounds")
     path = f"{folder}/meter_readings"
     current = rows
-    for _ in range(max_rounds):
+    while True:
         before = ingest.merged_meter_store(current)
         window_before = filters.filter_time(before, now=now, lookback_seconds=bf.BACKFILL_LOOKBACK_SECONDS + 60)
         written = bf.write_estimates(spark, bf.meter_backfill_rows(before, now), path, ingest.METER_STORE,
@@ -536,15 +562,14 @@ def ingest_messages_batch(spark, data_dir):
 def ingest_then_report(spark, data_dir):
     """The daily report over the stores extended by the ingested message log."""
     meter_rows, plug_rows = _meter_rows(spark, data_dir), _plug_rows(spark, data_dir)
-    stamp = max(bf.stamp_after(meter_rows), bf.stamp_after(plug_rows))
+    stamp = bf.stamp_after(meter_rows, plug_rows)
     folder = scratch_folder(spark, "ingest-report")
     ingest.ingest_messages(spark, table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, stamp)
     all_meter = meter_rows.unionByName(store.read_appended(spark, f"{folder}/meter_readings", ingest.METER_STORE))
     all_plug = plug_rows.unionByName(store.read_appended(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
     sites = table(spark, data_dir, "sites")
-    m = ingest.merged_meter_store(all_meter)
-    p = store.merged_pv(all_plug, sites, ingest.STORE_ORDER)
-    return _report(m, p, latest_time(m, p))
+    now = latest_time(all_meter, all_plug.join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
+    return _report_of(spark, all_meter, all_plug, sites, now)
 
 
 def scale_registers(spark, data_dir):
@@ -575,33 +600,17 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _hadoop_fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+def _streamed(data_dir: str, name: str) -> str:
+    """An input table as a stream's source: streams read folders or patterns, and a table may be a single file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
-def forget_last_commit(spark, checkpoint: str) -> None:
-    """Remove the newest commit record of a stream checkpoint this job created.
-
-    On restart the stream runs that micro-batch again with the same offsets:
-    a replay, which the merge-on-read stores absorb.
-    """
-    commits, fs = _hadoop_fs(spark, f"{checkpoint}/commits")
-    ids = [s.getPath().getName() for s in fs.listStatus(commits) if s.getPath().getName().isdigit()]
-    if ids:
-        fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/{max(ids, key=int)}"), False)
 
-
-def _stream_ingest(spark, data_dir, folder: str, order: str = "seq", files: int = 8) -> str:
+def _stream_ingest(spark, data_dir, folder: str) -> str:
     from meterflow.streaming.ingest import start_message_ingest
 
-    landing = f"{folder}/landing"
-    msg.land_messages(table(spark, data_dir, "messages"), landing, files, order)
+    use_utc(spark)
     stamp = bf.stamp_after(table(spark, data_dir, "meter_readings"))
-    q = start_message_ingest(spark, landing, table(spark, data_dir, "devices"), f"{folder}/store",
-                             f"{folder}/checkpoint", stamp, max_files_per_trigger=1)
-    _await(q)
+    _await(start_message_ingest(spark, _streamed(data_dir, "messages"), table(spark, data_dir, "devices"), f"{folder}/store", f"{folder}/checkpoint", stamp))
     return f"{folder}/store"
 
 
@@ -617,29 +626,31 @@ def stream_rejects(spark, data_dir):
     return ingest.read_quarantine(spark, store_folder)
 
 
-def ingest_stream_restart(spark, data_dir, files: int = 8):
-    """Streaming ingest stopped part-way, restarted from its checkpoint with a replayed batch."""
-    from meterflow.streaming.ingest import start_message_ingest
+def ingest_stream_restart(spark, data_dir):
+    """Streaming ingest stopped with messages pending, restarted from its checkpoint, and a part replayed."""
+    from meterflow.streaming.ingest import message_handler, start_message_ingest
 
     folder = scratch_folder(spark, "stream-restart")
     landing, checkpoint, store_folder = f"{folder}/landing", f"{folder}/checkpoint", f"{folder}/store"
-    messages = table(spark, data_dir, "messages")
-    devices = table(spark, data_dir, "devices")
+    messages, devices = table(spark, data_dir, "messages"), table(spark, data_dir, "devices")
     stamp = bf.stamp_after(table(spark, data_dir, "meter_readings"))
-    split = messages.approxQuantile("seq", [0.5], 0.01)
-    first = messages.filter(F.col("seq") <= split[0]) if split else messages
-    rest = messages.filter(F.col("seq") > split[0]) if split else messages.limit(0)
-    msg.land_messages(first, landing, files // 2)
-    _await(start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp, max_files_per_trigger=1))
-    msg.land_messages(rest, landing, files - files // 2)
-    forget_last_commit(spark, checkpoint)
-    _await(start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp, max_files_per_trigger=1))
+    middle = messages.approxQuantile("seq", [0.5], 0.01)
+    first = messages.filter(F.col("seq") <= middle[0]) if middle else messages
+    msg.land_messages(first, landing)
+    if middle:
+        msg.land_messages(messages.filter(F.col("seq") > middle[0]), landing)
+    running = start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp, max_files_per_trigger=1, available_now=False)
+    while not running.lastProgress:
+        running.awaitTermination(1)
+    running.stop()
+    _await(start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp))
+    message_handler(devices, store_folder, stamp)(first, 0)
     return ingest.read_ingested(spark, store_folder)
 
 
 def late_message_ingest(spark, data_dir):
     """Streamed points set by at least one message landed over an hour after the point's time."""
-    store_folder = _stream_ingest(spark, data_dir, scratch_folder(spark, "stream-late"), order="received_at")
+    store_folder = _stream_ingest(spark, data_dir, scratch_folder(spark, "stream-late"))
     meter = store.read_appended(spark, f"{store_folder}/meter_readings", ingest.METER_STORE)
     plug = store.read_appended(spark, f"{store_folder}/plug_readings", ingest.PLUG_STORE)
     late = (F.unix_micros("received_at") - F.unix_micros("time")) > 3600 * 1_000_000
@@ -657,10 +668,8 @@ def ingest_register_stream(spark, data_dir):
     from meterflow.streaming.ingest import start_register_ingest
 
     folder = scratch_folder(spark, "register-stream")
-    landing = f"{folder}/landing"
-    msg.land_messages(table(spark, data_dir, "register_readings"), landing, 8, order="time")
     stamp = bf.stamp_after(table(spark, data_dir, "meter_readings"))
-    q = start_register_ingest(spark, landing, table(spark, data_dir, "registers"), f"{folder}/store",
-                              f"{folder}/checkpoint", stamp, max_files_per_trigger=1)
+    q = start_register_ingest(spark, _streamed(data_dir, "register_readings"), table(spark, data_dir, "registers"), f"{folder}/store",
+                              f"{folder}/checkpoint", stamp)
     _await(q)
     return register_points(spark, f"{folder}/store")

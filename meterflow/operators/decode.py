@@ -10,7 +10,6 @@ from meterflow.functions import payloads as P
 from meterflow.functions.scalars import epoch_to_utc, local_to_utc, minute_energy_to_watts, topic_device, wh_to_kwh
 from meterflow.operators.filters import filter_topics
 from meterflow.operators.joins import unique_devices
-from meterflow.sources.messages import spread
 
 # Reasons a subscribed message is quarantined, in the order they are tested.
 REJECT_REASONS = ("unknown_device", "invalid_json", "missing_field", "short_by_minute", "bad_time")
@@ -30,11 +29,11 @@ def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) ->
     ``watts`` (the per-minute power array) and ``reason`` (null when the
     message decodes). Repeated messages stay repeated.
     """
-    subs = spread(filter_topics(messages)).withColumn(
-        "kind", F.when(F.col("topic") == METER_TOPIC, "meter").otherwise("plug")
-    )
-    subs = subs.withColumn("device", F.when(F.col("kind") == "plug", topic_device("topic")))
-    subs = subs.join(unique_devices(devices), ["site_id", "device"], "left")
+    subs = filter_topics(messages).withColumn("kind", F.when(F.col("topic") == METER_TOPIC, "meter").otherwise("plug"))
+    # only plugs are joined: the meter messages of a site would all share one key without a device
+    plugs = subs.where("kind = 'plug'").withColumn("device", topic_device("topic"))
+    plugs = plugs.join(unique_devices(devices), ["site_id", "device"], "left")
+    subs = subs.where("kind = 'meter'").unionByName(plugs, allowMissingColumns=True)
     is_meter = F.col("kind") == "meter"
     is_plug = F.col("kind") == "plug"
 
@@ -74,7 +73,8 @@ def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) ->
         "kind",
         "device",
         "room",
-        (ok | F.col("_j").isNotNull()).alias("_object"),
+        ((ok | F.col("_j").isNotNull()) & P.single_object("payload")).alias("_object"),
+        (is_meter & P.quoted_meter_value("payload")).alias("_quoted"),
         field("_full.Time", "_j.Time").alias("local_text"),
         P.as_number(field("_full.MT681.Power_cur", "_mt.Power_cur")).alias("_power"),
         P.as_number(field("_full.MT681.Total_in", "_mt.Total_in")).alias("_in"),
@@ -88,7 +88,7 @@ def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) ->
     values = values.withColumn("_meter_time", F.when(is_meter, local_to_utc("local_text", zone)))
     values = values.withColumn("_watts", F.when(is_plug, minute_energy_to_watts("_by_minute")))
     meter_missing = (
-        F.col("local_text").isNull() | F.col("_power").isNull() | F.col("_in").isNull() | F.col("_out").isNull()
+        F.col("local_text").isNull() | F.col("_power").isNull() | F.col("_in").isNull() | F.col("_out").isNull() | F.col("_quoted")
     )
     plug_missing = (
         F.col("_apower").isNull() | F.col("_total").isNull() | F.col("_by_minute").isNull() | F.col("minute_ts").isNull()

@@ -1,4 +1,4 @@
-"""Row filters and projections."""
+"""Row filters."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def route_topics(messages: DataFrame, routes: Sequence[tuple[str, str]] | None =
     return messages.withColumn("kind", kind)
 
 
+def scalar_instant(df: DataFrame) -> dt.datetime | None:
+    """The single timestamp that `df` holds, as an aware UTC value whatever the zone of this machine."""
+    micros = df.select(F.unix_micros(df.columns[0])).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def _instant(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -59,24 +65,3 @@ def filter_time(df: DataFrame, after=None, now=None, lookback_seconds: int | Non
     if before is not None:
         cond = cond & (F.col(time) < _instant(before))
     return df.filter(cond)
-
-
-def filter_tags(df: DataFrame, **tags: str) -> DataFrame:
-    """Exact equality on tag columns."""
-    cond = F.lit(True)
-    for name, value in tags.items():
-        cond = cond & (F.col(name) == value)
-    return df.filter(cond)
-
-
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-            rename: dict[str, str] | None = None) -> DataFrame:
-    """Select, drop (where present) and rename columns."""
-    out = df.select(*keep) if keep else df
-    out = out.drop(*[c for c in drop if c in out.columns])
-    return out.withColumnsRenamed(rename) if rename else out
-
-
-def gap_rows(grid: DataFrame, counter: str) -> DataFrame:
-    """Minutes of a repaired grid without a real reading: their counter is null."""
-    return grid.filter(F.col(counter).isNull())

@@ -174,40 +174,6 @@ def resample_minutes(
     return df.groupBy(*keys, CHUNK, minute_start(time).alias("_minute")).agg(*aggs).withColumnRenamed("_minute", time)
 
 
-def missing_minutes(buckets: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), time: str = "time") -> DataFrame:
-    """The empty minutes between each bucket and the series' previous bucket.
-
-    Each empty minute carries `carry` columns of the bucket that follows it.
-    Long gaps are first split by day, so no generated array exceeds a day of
-    minutes. Needs ``prev_<time>`` from `with_previous`.
-    """
-    keys = list(keys)
-    lo = F.unix_micros(F.col(f"prev_{time}")) + _MINUTE_MICROS
-    hi = F.unix_micros(F.col(time)) - _MINUTE_MICROS
-    gaps = buckets.filter(F.col(f"prev_{time}").isNotNull() & (lo <= hi)).select(
-        *keys, *carry, lo.alias("_lo"), hi.alias("_hi")
-    )
-    day = F.col("_d")
-    gaps = gaps.select(
-        *keys,
-        *carry,
-        "_lo",
-        "_hi",
-        F.explode(
-            F.sequence(
-                F.col("_lo") - F.pmod(F.col("_lo"), F.lit(_DAY_MICROS)),
-                F.col("_hi") - F.pmod(F.col("_hi"), F.lit(_DAY_MICROS)),
-                F.lit(_DAY_MICROS),
-            )
-        ).alias("_d"),
-    )
-    minutes = F.sequence(
-        F.greatest(F.col("_lo"), day), F.least(F.col("_hi"), day + (_DAY_MICROS - _MINUTE_MICROS)), F.lit(_MINUTE_MICROS)
-    )
-    gaps = gaps.select(*keys, *carry, F.explode(minutes).alias("_m"))
-    return gaps.select(*keys, F.timestamp_micros("_m").alias(time), *carry)
-
-
 def with_minutes_before(buckets: DataFrame, time: str = "time") -> DataFrame:
     """Expand each bucket into the empty minutes since the previous bucket plus itself.
 
@@ -230,17 +196,6 @@ def with_minutes_before(buckets: DataFrame, time: str = "time") -> DataFrame:
     )
 
 
-def densify_minutes(
-    buckets: DataFrame, keys: Sequence[str], values: Sequence[str], time: str = "time"
-) -> DataFrame:
-    """Complete minute series from each series' first to last bucket; empty minutes are null."""
-    keys = list(keys)
-    b = with_previous(buckets, keys, [], time)
-    real = b.select(*keys, time, *values)
-    empty = missing_minutes(b, keys, [], time).select(*keys, time, *[F.lit(None).cast("double").alias(v) for v in values])
-    return real.unionByName(empty)
-
-
 def with_local_day(df: DataFrame, zone: str = LOCAL_ZONE, time: str = "time", day: str = "day") -> DataFrame:
     """Add the local calendar day of each row."""
     return df.withColumn(day, local_date(time, zone))

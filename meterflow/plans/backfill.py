@@ -9,14 +9,16 @@ still replaces an estimate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.constants import BACKFILL_LOOKBACK_SECONDS
-from meterflow.operators.filters import filter_time
-from meterflow.plans.ingest import METER_STORE, PLUG_STORE, as_meter_store, as_plug_store, merged_meter_store
+from meterflow.operators.filters import filter_time, scalar_instant
+from meterflow.plans.ingest import METER_STORE, as_meter_store, as_plug_store
 from meterflow.plans.repair import meter_gap_estimates, pv_gap_estimates
-from meterflow.sources.store import append_rows, merge_points, pv_rooms
+from meterflow.sources.store import append_rows, pv_rooms
 
 
 def meter_backfill_rows(meter: DataFrame, now, lookback_seconds: int = BACKFILL_LOOKBACK_SECONDS) -> DataFrame:
@@ -45,22 +47,7 @@ def write_estimates(spark: SparkSession, estimates: DataFrame, path: str, store_
     return n
 
 
-def backfill_meter(spark: SparkSession, meter_rows: DataFrame, now, folder: str, written_at,
-                   lookback_seconds: int = BACKFILL_LOOKBACK_SECONDS) -> int:
-    """Repair the meter store's last day and append the estimates under `folder`."""
-    est = meter_backfill_rows(merged_meter_store(meter_rows), now, lookback_seconds)
-    return write_estimates(spark, est, f"{folder}/meter_readings", METER_STORE, written_at)
-
-
-def backfill_pv(spark: SparkSession, plug_rows: DataFrame, sites: DataFrame, now, folder: str, written_at,
-                lookback_seconds: int = BACKFILL_LOOKBACK_SECONDS) -> int:
-    """Repair the PV series' last day and append the estimates, with the PV room, under `folder`."""
-    pv = plug_rows.join(pv_rooms(sites), ["site_id", "room"], "left_semi")
-    merged = merge_points(pv, ["site_id", "time"], ["watt_last", "kwh_total"], ("written_at", "received_at", "seq"))
-    est = pv_backfill_rows(merged, sites, now, lookback_seconds)
-    return write_estimates(spark, est, f"{folder}/plug_readings", PLUG_STORE, written_at)
-
-
-def stamp_after(rows: DataFrame, step_seconds: int = 1):
-    """A write stamp strictly after every row of a store (one scalar aggregate)."""
-    return rows.agg((F.max("written_at") + F.make_dt_interval(secs=F.lit(step_seconds))).alias("s")).first()["s"]
+def stamp_after(*stores: DataFrame, step_seconds: int = 1) -> dt.datetime:
+    """A write stamp strictly after every row of some stores (one scalar aggregate each); the epoch if all are empty."""
+    latest = [scalar_instant(rows.agg(F.max("written_at"))) for rows in stores]
+    return max([x for x in latest if x], default=dt.datetime.fromtimestamp(0, dt.timezone.utc)) + dt.timedelta(seconds=step_seconds)

@@ -40,7 +40,9 @@ def _as_store(rows: DataFrame, schema: T.StructType, written_at) -> DataFrame:
     cols = []
     for f in schema.fields:
         if f.name == "written_at" and written_at is not None:
-            cols.append(F.lit(written_at).cast(f.dataType).alias(f.name))
+            # a message that lands later than the stamp replaces what was written in between, estimates included
+            stamp = F.lit(written_at).cast(f.dataType)
+            cols.append((F.greatest(stamp, "received_at") if "received_at" in rows.columns else stamp).alias(f.name))
         elif f.name in rows.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
@@ -69,12 +71,6 @@ def ingested_points(meter_rows: DataFrame, plug_rows: DataFrame) -> DataFrame:
     return m.unionByName(p, allowMissingColumns=True).select(*cols)
 
 
-def decode_to_store(messages: DataFrame, devices: DataFrame, written_at) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(meter store rows, plug store rows, rejects) decoded from a batch of messages."""
-    c = classify(messages, devices)
-    return as_meter_store(decoded_meter(c), written_at), as_plug_store(decoded_plug(c), written_at), rejects(c)
-
-
 def write_ingest(meter_rows: DataFrame, plug_rows: DataFrame, rejected: DataFrame, folder: str) -> None:
     """Append decoded rows to the meter and plug tables and rejects to the quarantine."""
     append_rows(meter_rows, f"{folder}/meter_readings", METER_STORE)

@@ -16,9 +16,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.constants import SNAPSHOT_MAX_AGE_SECONDS
+from meterflow.operators.filters import scalar_instant
 
 _RECORD = T.StructType([
     T.StructField("build_id", T.StringType()),
@@ -48,8 +50,9 @@ def latest_build(spark: SparkSession, folder: str, key: str):
     records = f"{folder}/{key}/builds"
     if not _path_exists(spark, records):
         return None
-    row = spark.read.schema(_RECORD).parquet(records).orderBy("built_at", ascending=False).first()
-    return None if row is None else (row["build_id"], _utc(row["built_at"]))
+    newest = spark.read.schema(_RECORD).parquet(records).agg(F.max(F.struct("built_at", "build_id")).alias("last"))
+    at = scalar_instant(newest.select("last.built_at"))
+    return None if at is None else (newest.first()["last"]["build_id"], at)
 
 
 def cached_snapshot(

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow import schemas
 from meterflow.constants import (
     METER_FIELD_KEYS,
     METER_FIELDS,
@@ -32,14 +31,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_meter_store(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.METER_READINGS)
-
-
-def read_plug_store(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.PLUG_READINGS)
-
-
 def latest_value(field: str, order: Sequence[str]) -> Column:
     """Value of `field` from the row latest in `order` among rows where it is non-null.
 
@@ -133,8 +124,3 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Read a table written by `append_rows`, without its date partition column."""
     full = T.StructType([*schema.fields, T.StructField("date", T.DateType())])
     return spark.read.schema(full).parquet(path).drop("date")
-
-
-def latest_write(df: DataFrame, col: str = "written_at"):
-    """Latest write stamp of a store (one scalar), used to stamp later appends after it."""
-    return df.agg(F.max(col)).first()[0]

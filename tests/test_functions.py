@@ -25,7 +25,7 @@ def test_clip_and_row_min(spark):
 
 def test_local_to_utc_clock_changes(spark):
     cases = [
-        ("2024-03-16T06:44:08", dt.datetime(2024, 3, 16, 5, 44, 8)),
+        ("2024-03-17T08:12:35", dt.datetime(2024, 3, 17, 7, 12, 35)),
         ("2024-03-31T02:30:00", dt.datetime(2024, 3, 31, 1, 30)),
         ("2024-03-31T03:30:00", dt.datetime(2024, 3, 31, 1, 30)),
         ("2024-10-27T01:30:00", dt.datetime(2024, 10, 26, 23, 30)),
@@ -51,14 +51,14 @@ def test_utc_to_local_and_format(spark):
 
 def test_extract_power(spark):
     payloads = [
-        '{"Time":"2024-03-16T06:44:08","MT681":{"Total_in":16.4396,"Power_cur":80,"Total_out":14.6403}}',
-        '{"Time":"2024-08-07T08:53:42","MT681":{"Total_in":186.7106,"Power_cur":79.9,"Total_out":266.8507}}',
+        '{"Time":"2024-03-17T08:12:35","MT681":{"Total_in":21.5108,"Power_cur":95,"Total_out":9.0725}}',
+        '{"Time":"2024-07-19T11:26:04","MT681":{"Total_in":203.4417,"Power_cur":64.7,"Total_out":311.0962}}',
         '{"MT681":{"Power_cur":-79.9}}',
         '{"MT681":{"Total_in":1}}',
-        '{"Time":"2024-10-19T14:20:00","MT681":{"Total_in":14570.9494,"Power_cur":13.9,"Tot',
+        '{"Time":"2024-10-19T14:20:00","MT681":{"Total_in":8023.5512,"Power_cur":13.9,"Tot',
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
-    assert [r[0] for r in df.select(S.extract_power("p")).collect()] == [80, 79, -79, None, 13]
+    assert [r[0] for r in df.select(S.extract_power("p")).collect()] == [95, 64, -79, None, 13]
 
 
 def test_topics(spark):
@@ -82,7 +82,7 @@ def test_decode_and_rejects(spark):
     plug = '{"apower":81.5,"aenergy":{"total":12345.678,"by_minute":[310.2,1345.5,1290.0],"minute_ts":1710567840},"temperature":{"tC":31.4}}'
     quoted = '{"apower":"81.5","aenergy":{"total":"12345.678","by_minute":["310.2","1345.5","1290.0"],"minute_ts":1710567840}}'
     rows = [
-        ("tele/tasmota_MT681/SENSOR", '{"Time":"2024-03-16T06:44:08","MT681":{"Total_in":16.4396,"Power_cur":80,"Total_out":14.6403}}'),
+        ("tele/tasmota_MT681/SENSOR", '{"Time":"2024-03-17T08:12:35","MT681":{"Total_in":21.5108,"Power_cur":95,"Total_out":9.0725}}'),
         ("Plug2/status/switch:0", plug),
         ("Plug2/status/switch:0", quoted),
         ("Plug9/status/switch:0", plug),
@@ -93,7 +93,7 @@ def test_decode_and_rejects(spark):
         ("tele/tasmota_MT681/SENSOR", '{"Time":"2024-03-16T06:44","MT681":{"Total_in":1,"Power_cur":2,"Total_out":3}}'),
         ("tele/tasmota_MT681/SENSOR", None),
         ("tele/tasmota_MT681/SENSOR", '[1, 2]'),
-        ("tele/tasmota_MT681/STATE", '{"Time":"2024-03-16T06:44:08"}'),
+        ("tele/tasmota_MT681/STATE", '{"Time":"2024-03-17T08:12:35"}'),
         ("a/b/status/switch:0", plug),
     ]
     devices = spark.createDataFrame([(1, "Plug2", "office"), (1, "Plug3", "living_room"), (1, "Plug2", "office")],
@@ -103,7 +103,7 @@ def test_decode_and_rejects(spark):
     assert reasons == {0: None, 1: None, 2: None, 3: "unknown_device", 4: "invalid_json", 5: "missing_field",
                        6: "short_by_minute", 7: "missing_field", 8: "bad_time", 9: "invalid_json", 10: "invalid_json"}
     m = decode.decoded_meter(c).collect()[0]
-    assert (m.time, m.watt, m.kwh_total_in, m.kwh_total_out) == (dt.datetime(2024, 3, 16, 5, 44, 8), 80.0, 16.4396, 14.6403)
+    assert (m.time, m.watt, m.kwh_total_in, m.kwh_total_out) == (dt.datetime(2024, 3, 17, 7, 12, 35), 95.0, 21.5108, 9.0725)
     p = {r.seq: r for r in decode.decoded_plug(c).collect()}
     for seq in (1, 2):
         assert (p[seq].room, p[seq].time, p[seq].watt_now, p[seq].watt_last, p[seq].kwh_total) == (

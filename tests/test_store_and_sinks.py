@@ -91,13 +91,13 @@ def test_snapshot_age_boundary(spark):
 
 
 def test_tsv_round_trip_keeps_nulls_and_times(spark):
-    rows = [(1, at("2024-03-16T05:44:08"), 80.0, 16.4396, None), (2, at("2024-10-27T00:30:00"), None, 0.0001, 1.5)]
+    rows = [(1, at("2024-03-17T07:12:35"), 80.0, 21.5108, None), (2, at("2024-10-27T00:30:00"), None, 0.0001, 1.5)]
     df = spark.createDataFrame(rows, schemas.METER)
     folder = scratch_folder(spark, "test-tsv") + "/" + uuid.uuid4().hex
     tsv.tsv_sink(df, folder, single_file=True)
     text = spark.read.text(folder).collect()
     assert text[0].value == "site_id\ttime\twatt\tkwh_total_in\tkwh_total_out"
-    assert "2024-03-16T05:44:08Z" in text[1].value
+    assert "2024-03-17T07:12:35Z" in text[1].value
     back = tsv.tsv_scan(spark, folder, schemas.METER)
     assert sorted(back.collect()) == sorted(df.collect())
 
