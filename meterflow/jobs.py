@@ -639,7 +639,8 @@ def ingest_stream_restart(spark, data_dir):
     msg.land_messages(first, landing)
     if middle:
         msg.land_messages(messages.filter(F.col("seq") > middle[0]), landing)
-    running = start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp, max_files_per_trigger=1, available_now=False)
+    # the next file would only follow after an hour, so the stream is stopped between two batches
+    running = start_message_ingest(spark, landing, devices, store_folder, checkpoint, stamp, max_files_per_trigger=1, available_now=False, every="1 hour")
     while not running.lastProgress:
         running.awaitTermination(1)
     running.stop()
