@@ -27,7 +27,7 @@ from meterflow.functions import scalars as S
 from meterflow.operators import decode, filters, joins, timeseries
 from meterflow.operators.registers import scale_registers as scale
 from meterflow.plans import backfill as bf
-from meterflow.plans import energy, ingest, repair
+from meterflow.plans import energy, ingest, repair, summary
 from meterflow.session import materialize, scratch_folder, use_utc
 from meterflow.sources import messages as msg
 from meterflow.sources import snapshot, store, tsv
@@ -447,9 +447,9 @@ def minute_report_export(spark, data_dir, after=None, now=None):
     return tsv.tsv_scan(spark, folder, schemas.MINUTE_REPORT)
 
 
-def _report_of(spark, meter_rows: DataFrame, plug_rows: DataFrame, sites: DataFrame, now) -> DataFrame:
+def _report_of(spark, meter_rows: DataFrame, plug_rows: DataFrame, sites: DataFrame, now, after=None) -> DataFrame:
     """The report over store rows, which are cut to its window before they are merged."""
-    window = lambda rows: energy.report_window(rows, report_after(), now)
+    window = lambda rows: energy.report_window(rows, after or report_after(), now)
     meter = materialize(ingest.merged_meter_store(window(meter_rows)))
     pv = materialize(store.merged_pv(window(plug_rows), sites, ingest.STORE_ORDER))
     return write_report(spark, meter, pv, scratch_folder(spark, "daily-report"))
@@ -469,6 +469,37 @@ def report_snapshot(spark, data_dir, folder: str | None = None, now=None):
     return snapshot.cached_snapshot(spark, build, folder, params, now)
 
 
+# ---------------------------------------------------------------- summaries
+
+def site_fleet_summary(spark, data_dir, after=None, now=None, lookback_seconds: int = REPORT_LOOKBACK_SECONDS, before=None):
+    """Import, export, PV and saved kWh per site over a window, with the number of repaired minutes."""
+    meter, plugs = table(spark, data_dir, "meter_readings"), table(spark, data_dir, "plug_readings")
+    after, now = after or report_after(), now or latest_time(meter, plugs)
+
+    def window(rows: DataFrame) -> DataFrame:
+        return filters.filter_time(rows, after=after, now=now, lookback_seconds=lookback_seconds, before=before)
+
+    pv = store.merged_pv(window(plugs), table(spark, data_dir, "sites"))
+    return summary.site_totals(materialize(store.merge_meter(window(meter))), materialize(pv), KEYS)
+
+
+def pv_self_sufficiency(spark, data_dir):
+    """Share of each local day's household load that PV covered."""
+    return summary.pv_cover(_minutes(spark, data_dir), KEYS)
+
+
+def repair_energy_check(spark, data_dir):
+    """Daily import by the meter's counter and by the repaired power series, with the number of repaired minutes."""
+    return summary.repair_check(merged_meter(spark, data_dir), KEYS)
+
+
+def room_energy_breakdown(spark, data_dir):
+    """Daily kWh of each metered room and its share of the household's use."""
+    sites = table(spark, data_dir, "sites")
+    rooms = table(spark, data_dir, "plug_readings").join(store.pv_rooms(sites), ["site_id", "room"], "left_anti")
+    return summary.room_energy(store.merge_plug(rooms), merged_meter(spark, data_dir), merged_pv(spark, data_dir), sites)
+
+
 # ---------------------------------------------------------------- backfill
 
 def _meter_rows(spark, data_dir) -> DataFrame:
@@ -572,6 +603,39 @@ def ingest_then_report(spark, data_dir):
     return _report_of(spark, all_meter, all_plug, sites, now)
 
 
+def ingest_register_then_report(spark, data_dir, after=None, now=None):
+    """The daily report of register sites after their raw registers are ingested."""
+    folder, stored = scratch_folder(spark, "registers-report"), _meter_rows(spark, data_dir)
+    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, bf.stamp_after(stored))
+    meter, plugs = stored.unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE)), _plug_rows(spark, data_dir)
+    now = now or latest_time(meter, plugs)
+    sites = table(spark, data_dir, "sites").filter(F.col("meter_kind") == "registers")
+    of_registers = lambda rows: rows.join(sites.select("site_id"), "site_id", "left_semi")
+    return _report_of(spark, of_registers(meter), of_registers(plugs), sites, now, after)
+
+
+def nightly_fleet_report(spark, data_dir, after=None, now=None):
+    """Take in messages and registers, backfill the last day's gaps, then report over everything known.
+
+    Each step's rows are stamped after all rows before them.
+    """
+    folder, sites = scratch_folder(spark, "nightly"), table(spark, data_dir, "sites")
+
+    def stores() -> tuple[DataFrame, DataFrame]:
+        meter = _meter_rows(spark, data_dir).unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE))
+        return meter, _plug_rows(spark, data_dir).unionByName(_written(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
+
+    ingest.ingest_messages(spark, table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, bf.stamp_after(*stores()))
+    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, bf.stamp_after(*stores()))
+    meter, plugs = stores()
+    now, stamp = now or latest_time(meter, plugs), bf.stamp_after(meter, plugs)
+    last_day = lambda rows: filters.filter_time(rows, now=now, lookback_seconds=bf.BACKFILL_LOOKBACK_SECONDS)
+    merged, pv = ingest.merged_meter_store(last_day(meter)), store.merged_pv(last_day(plugs), sites, ingest.STORE_ORDER)
+    bf.write_estimates(spark, bf.meter_backfill_rows(merged, now), f"{folder}/meter_readings", ingest.METER_STORE, stamp)
+    bf.write_estimates(spark, bf.pv_backfill_rows(pv, sites, now), f"{folder}/plug_readings", ingest.PLUG_STORE, stamp)
+    return _report_of(spark, *stores(), sites, now, after)
+
+
 def scale_registers(spark, data_dir):
     """Raw register readings named and scaled by the register dimension."""
     return scale(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"))
@@ -626,6 +690,18 @@ def stream_rejects(spark, data_dir):
     return ingest.read_quarantine(spark, store_folder)
 
 
+def daily_energy_stream(spark, data_dir, after=None):
+    """Daily import and export over the stored readings and the streamed messages.
+
+    The days are worked out from the merged store, so a message that lands
+    late corrects the days it belongs to.
+    """
+    store_folder = _stream_ingest(spark, data_dir, scratch_folder(spark, "stream-days"))
+    rows = _meter_rows(spark, data_dir).unionByName(_written(spark, f"{store_folder}/meter_readings", ingest.METER_STORE))
+    rows = filters.filter_time(rows, after=after or report_after())
+    return energy.daily_import_export(ingest.merged_meter_store(rows), KEYS)
+
+
 def ingest_stream_restart(spark, data_dir):
     """Streaming ingest stopped with messages pending, restarted from its checkpoint, and a part replayed."""
     from meterflow.streaming.ingest import message_handler, start_message_ingest
