@@ -7,9 +7,12 @@ cannot win a register any more and stops. Two signatures agree in a register
 with the probability Jaccard similarity of the documents.
 
 Documents that agree in a whole band of registers are candidates. Within such
-a bucket each text is compared with two others, its hub and a random one, and
-never with all. Links are the pairs whose exact Jaccard similarity of shingles
-reaches the threshold.
+a bucket each text is compared with two others first, its hub and a random one.
+Where that leaves several classes in a bucket, texts are compared if they share
+a rare shingle, and what counts as rare is widened until no pair that was not
+compared can reach the threshold. So a template that fills a bucket costs no
+comparison of all its texts, and closer pairs among them are found. Links are
+the pairs whose exact Jaccard similarity of shingles reaches the threshold.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ THRESHOLD = 0.8
 BANDS = 24
 BAND_ROWS = 5
 
+#: A shingle in more texts than this does not make two of them candidates at first; each round widens it by the factor.
+RARE = 32
+WIDER = 8
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,6 +131,60 @@ def _shingle_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> Da
     return map_batches(rows, run, "id long, shingles binary")
 
 
+def _elements(sets: DataFrame) -> DataFrame:
+    """One row (``id``, ``shingle``) for each shingle of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, one in zip(batch.column("id").to_pylist(), batch.column("shingles"), strict=True):
+                found = np.frombuffer(one.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found)], names=["id", "shingle"])
+
+    return map_batches(sets.select("id", "shingles"), run, "id long, shingle long")
+
+
+def _classed(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several classes, with the ``class`` of each text."""
+    rows = rows.join(found.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
+    mixed = rows.groupBy("band", "code").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return rows.join(mixed.select("band", "code"), ["band", "code"], "left_semi")
+
+
+def _remaining(rows: DataFrame, sets: DataFrame, links: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Components after all pairs of bucket members (``band``, ``code``, ``id``) that can still join two classes.
+
+    The first common shingle of a linked pair, rarest first, is among the first
+    (1 - threshold) of both texts. A pair without a common rare shingle differs
+    in all its rare ones, so it is out of reach unless they are few.
+    """
+    rare = RARE
+    while True:
+        rows = materialize(_classed(rows, found))
+        if rows.isEmpty():
+            return found
+        texts = rows.select("id", "class").distinct()
+        elements = _elements(sets.join(texts, "id", "left_semi"))
+        counted = elements.join(elements.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+        few = F.collect_list(F.when(F.col("n") <= rare, F.struct("n", "shingle")))
+        ranked = materialize(counted.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.sort_array(few).alias("few")).join(texts, "id"))
+
+        prefix = F.slice("few", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1).cast("int"))
+        keys = ranked.select("id", "class", "size", F.explode(prefix).alias("key")).where("key.n > 1").select("id", "class", "size", "key.shingle")
+        x, y = keys.alias("x"), keys.alias("y")
+        close = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-6
+        pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.class") != F.col("y.class")) & close)
+        more = materialize(_verified(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, threshold))
+        if not more.isEmpty():
+            links = links.union(more)
+            found = components(links)
+
+        own = rows.drop("class").join(ranked.select("id", F.size("few").alias("own"), (F.col("size") - F.size("few")).alias("common")), "id")
+        least = own.groupBy("band", "code").agg(F.min("own").alias("least"))
+        reach = F.col("own") + F.col("least") <= F.col("common") * (1 / threshold - 1) + 1e-6
+        rows = own.join(least, ["band", "code"]).where(reach & (F.col("common") > 0)).select("band", "code", "id")
+        rare *= WIDER
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Return (``id``, ``class_id``) for every row: the smallest id of its class of near duplicates.
 
@@ -143,7 +204,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     hubs = ranked.groupBy("band", "code").agg(
         F.max(F.struct("weight", -F.col("id"), "id"))["id"].alias("hub"), F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("other")
     )
-    pairs = materialize(members.join(hubs, ["band", "code"]).select("id", "hub", "other").distinct())
+    placed = materialize(members.join(hubs, ["band", "code"]).select("band", "code", "id", "hub", "other"))
+    pairs = placed.select("id", "hub", "other").distinct()
     sets = materialize(_shingle_sets(docs, key, text, members.select("id").distinct()))
     ordered = lambda b: [F.least("id", b).alias("a"), F.greatest("id", b).alias("b")]
     first = pairs.where("id <> hub").select(*ordered("hub")).distinct()
@@ -156,7 +218,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     rest = rest.join(side("a"), "a", "left").join(side("b"), "b", "left").where("not (a_in <=> b_in) or a_in is null").select("a", "b")
     more = materialize(_verified(rest, sets, threshold))
     if not more.isEmpty():
-        found = components(links.union(more))
+        links = links.union(more)
+        found = components(links)
+    found = _remaining(placed.where("id <> hub").select("band", "code", "id"), sets, links, found, threshold)
 
     firsts = signed.where("size(bands) > 0").groupBy("h1", "h2").agg(F.min("id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
     firsts = firsts.select("h1", "h2", F.coalesce("component", "first").alias("class_id"))

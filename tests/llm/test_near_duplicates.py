@@ -55,6 +55,23 @@ def test_text_classes_equal_brute_force(spark):
     assert got == smallest(sets, links)
 
 
+def test_closer_pairs_within_a_large_template(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "RARE", 4)
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, slots = prose(265), [prose(10) for _ in range(9)]
+    rows = []
+    for _ in range(250):
+        passage = prose(12)
+        rows += [(len(rows) + k, " ".join(template + passage + prose(26))) for k in range(2)]
+    for _ in range(60):  # all passages are common ones here
+        rows.append((len(rows), " ".join(template + [w for slot in rng.sample(slots, 4) for w in slot])))
+    sets = {k: shingle_set(t) for k, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    got = {r.id: r.class_id for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == smallest(sets, links) and len(set(got.values())) > 200
+
+
 def test_text_classes_of_odd_tables(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "a b c d e f")]
