@@ -1,10 +1,12 @@
-"""Near-duplicate documents by ProbMinHash signatures of weighted word shingles.
+"""Near-duplicate documents by ProbMinHash signatures of word shingles.
 
 A shingle of weight w sends arrivals at rate w to random registers of its
 document's signature; each register keeps the shingle that arrives first. Once
 a shingle's next arrival comes after the latest entry of a full signature, it
 cannot win a register any more and stops. Two signatures agree in a register
-with the probability Jaccard similarity of the documents.
+with the probability Jaccard similarity of the documents. All shingles of a
+document weigh the same here, however often they occur, which makes this the
+Jaccard similarity of the sets, by which links are judged.
 
 Documents that agree in a whole band of registers are candidates. Within such
 a bucket each text is compared with two others first, its hub and a random one.
@@ -43,8 +45,8 @@ WIDER = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: (number of the text, hash, count), by text and hash."""
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: (number of the text, hash), by text and hash."""
     start, end, first = words(data, offsets)
     count = np.diff(first)
     width = np.minimum(count, size)
@@ -55,8 +57,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tupl
     number, hashes = number[order], hashes[order]
     new = np.ones(len(order), bool)
     new[1:] = (number[1:] != number[:-1]) | (hashes[1:] != hashes[:-1])
-    places = np.flatnonzero(new)
-    return number[places], hashes[places], np.diff([*places, len(order)])
+    return number[new], hashes[new]
 
 
 def signatures(number: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -84,8 +85,8 @@ def bands(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             lists = []
             for _, data, offsets in slices(batch.column("text")):
-                number, hashes, counts = shingles(data, offsets)
-                found = signatures(number, hashes, 1 + np.log(counts), len(offsets) - 1, BANDS * BAND_ROWS)
+                number, hashes = shingles(data, offsets)
+                found = signatures(number, hashes, np.ones(len(hashes)), len(offsets) - 1, BANDS * BAND_ROWS)
                 found = found.reshape(-1, BANDS, BAND_ROWS)
                 code = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), found.shape[:2])
                 for k in range(BAND_ROWS):
@@ -122,7 +123,7 @@ def _shingle_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> Da
         for batch in batches:
             sets = []
             for _, data, offsets in slices(batch.column("text")):
-                number, hashes, _ = shingles(data, offsets)
+                number, hashes = shingles(data, offsets)
                 ends = np.searchsorted(number, np.arange(len(offsets)))
                 sets += [hashes[a:b].view(np.int64).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])

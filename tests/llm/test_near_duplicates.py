@@ -72,6 +72,17 @@ def test_closer_pairs_within_a_large_template(spark, monkeypatch):
     assert got == smallest(sets, links) and len(set(got.values())) > 200
 
 
+def test_repeated_passages_do_not_hide_near_duplicates(spark):
+    rng = random.Random(12)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for k in range(0, 160, 2):
+        often, once = prose(60), prose(60)
+        rows += [(k, " ".join(often * 50 + once + prose(8))), (k + 1, " ".join(often + once + prose(8)))]
+    got = {r.id: r.class_id for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k - k % 2 for k in range(160)}
+
+
 def test_text_classes_of_odd_tables(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "a b c d e f")]
