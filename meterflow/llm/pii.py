@@ -2,7 +2,7 @@
 
 Four kinds have a fixed form: e-mail addresses, IPv4 addresses, payment cards
 and international phone numbers. They are the seeds. A seed that follows a
-label ("mobile: +49 ...") makes the label a pattern. Patterns and the values
+label ("mobile: +49 ...") or words ("my number is +49 ...") makes them a pattern. Patterns and the values
 they introduce form a graph: a pattern is as good as the values after it, a
 value as good as the patterns before it. After some rounds, values of the same
 kind that no fixed form covers ("mobile: 0171 ...") are taken from labels of
@@ -37,9 +37,13 @@ VALID = {
     "phone": lambda value, digits: F.length(digits).between(10, 15),
 }
 
-#: A label, a sign and the value they introduce.
-LABELLED = r"(?<![\p{L}\p{N}_-])\p{L}[\p{L}\p{N}_-]{0,30}\x20?[:=#]\x20?[^\s,;]{4,80}"
-LABEL = r"^[^:=#]+[:=#]\x20?"
+#: What introduces a value: a label with its sign, or the one or two words before it.
+WORD = r"\p{L}[\p{L}\p{N}_-]{0,30}+"
+LABEL = rf"(?<![\p{{L}}\p{{N}}_-])(?:{WORD}\x20?[:=#]\x20?|(?:{WORD}\x20)?{WORD}\x20)"
+
+#: A value is a number with all its groups of digits, or else a run without spaces that has a digit or an @.
+NUMBER = r"[+(]{0,2}[0-9](?:[\x20()./-]{0,3}[0-9]){3,18}+(?![\p{L}\p{N}@_])"
+LABELLED = rf"{LABEL}(?:{NUMBER}|(?=[^\s,;:=#]{{0,79}}[0-9@])[^\s,;:=#]{{4,80}})"
 
 #: Rounds of scoring, distinct seeds that a label needs, and the confidence that labels and values need.
 ROUNDS = 3
@@ -75,9 +79,10 @@ def _base(docs: DataFrame, text: str) -> DataFrame:
     found = found.withColumn("_base", F.sort_array(F.concat(*[_valid(number, kind) for number, kind in enumerate(KINDS)])))
 
     def mention(x: Column) -> Column:
-        value = F.regexp_replace(x["value"], LABEL, "")
+        value = F.regexp_replace(x["value"], f"^{LABEL}", "")
+        label = F.regexp_replace(F.regexp_extract(x["value"], f"^{LABEL}", 0), r"[\x20:=#]+$", "")
         return F.struct(
-            F.lower(F.regexp_extract(x["value"], r"^[^:=#\x20]+", 0)).alias("label"), value.alias("value"), (x["end"] - F.char_length(value)).alias("start"), x["end"].alias("end")
+            F.lower(label).alias("label"), value.alias("value"), (x["end"] - F.char_length(value)).alias("start"), x["end"].alias("end")
         )
 
     return found.withColumn("_labelled", F.transform("_mention", mention)).drop(*[f"_{k}" for k in (*KINDS, "mention")])

@@ -134,6 +134,15 @@ def test_labels_of_seeds_lead_to_other_forms(spark):
     assert pii.mask(df.limit(0)).count() == 0
 
 
+def test_spaced_numbers_nested_labels_and_plain_words(spark):
+    # Numbers made up for the test.
+    seeds = [f"{before} +1 (017) 555-77{k:02d}" for k in range(30) for before in ("mobile:", "well, my number is")]
+    texts = ["mobile: 0171 5550999, yes", "Contact: mobile: 0171-5550999", "my number is 0171 555 0999 now", "the year is 2024 now"]
+    df = spark.createDataFrame(list(enumerate(seeds + texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in pii.mask(df).collect()}
+    assert [masked[k] for k in range(60, 64)] == ["mobile: <phone>, yes", "Contact: mobile: <phone>", "my number is <phone> now", "the year is 2024 now"]
+
+
 def test_repeated_rows_are_masked_once(spark):
     rows = [(1, "write to a@b.example"), (1, "write to a@b.example"), (None, "at c@d.example"), (1, "nothing")]
     got = pii.mask(spark.createDataFrame(rows, "doc_id long, text string")).collect()
