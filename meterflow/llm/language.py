@@ -25,8 +25,11 @@ UNDETERMINED = "und"
 #: Bytes of distinct training texts per language that the fit reads; more add little to contexts of three bytes.
 SAMPLE_BYTES = 1_000_000
 
-#: Entries (contexts x symbols x languages) of the table sent to executors, 4 bytes each.
-TABLE_ENTRIES = 4_000_000
+#: Characters of a text that are drawn together, so that long texts cannot leave a language without any.
+PIECE = 8_000
+
+#: Entries (contexts x symbols) that each language has in the table sent to executors, 4 bytes each.
+TABLE_ENTRIES = 1_000_000
 
 ORDER = 3
 
@@ -67,18 +70,25 @@ def _positions(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> n
 
 
 def sample_texts(labelled: DataFrame, text: str, lang: str, sample_bytes: int = SAMPLE_BYTES) -> list[tuple[str, str]]:
-    """About `sample_bytes` of distinct texts per language, chosen by a hash of the text alone.
+    """Distinct pieces of texts in the order of their hashes, until each language has `sample_bytes`.
 
-    Copies of a text count once, so that a text which fills a third of the
+    Copies of a piece count once, so that a text which fills a third of the
     table neither crowds out others nor reaches the driver more than once.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null and text != ''")
+    rows = rows.select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("text"))
     rows = rows.withColumn("h", F.xxhash64("text"))
     sizes = rows.groupBy("lang", "h").agg(F.max(F.octet_length("text")).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    share = F.least(F.lit(1.0), F.lit(float(sample_bytes)) / F.col("n"))
+    # twice the bytes are drawn, as the draw may fall short of its mean; what is too much goes below
+    share = F.least(F.lit(1.0), F.lit(2.0 * max(sample_bytes, 100 * PIECE)) / F.col("n"))
     chosen = rows.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang")
     chosen = chosen.where(F.pmod(F.xxhash64("h"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-    return sorted((r.lang, r.text) for r in chosen.select("lang", "text").distinct().collect())
+    taken, texts = {}, []
+    for r in sorted(chosen.select("lang", F.xxhash64("h").alias("order"), "text").distinct().collect()):
+        if taken.get(r.lang, 0) < sample_bytes:
+            taken[r.lang] = taken.get(r.lang, 0) + len(r.text.encode())
+            texts.append((r.lang, r.text))
+    return sorted(texts)
 
 
 def fit(texts: list[tuple[str, str]], table_entries: int = TABLE_ENTRIES) -> LanguageModel | None:
@@ -93,7 +103,7 @@ def fit(texts: list[tuple[str, str]], table_entries: int = TABLE_ENTRIES) -> Lan
     used = np.unique(np.concatenate([[0x20], *[np.unique(d) for d, _ in corpora]]))
     n, symbol = len(used) + 1, np.full(256, len(used), np.int64)  # the last symbol stands for bytes never seen
     symbol[used] = np.arange(len(used))
-    pad, room = int(symbol[0x20]), max(1, table_entries // (n * len(languages)))
+    pad, room = int(symbol[0x20]), max(1, table_entries // n)
 
     cost = np.full((1, n, len(languages)), 1 / n)
     parents = np.zeros(1, np.int64)  # row of each context of the order before

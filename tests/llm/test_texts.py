@@ -42,6 +42,21 @@ def test_language_without_labels_or_rows(spark):
     assert language.identify(empty, language.fit([("en", "word")])).count() == 0
 
 
+def test_every_language_gets_its_sample(spark):
+    rng = random.Random(3)
+    rows = [(prose(rng, [f"{lang}{k}" for k in range(900)], 200_000), lang) for lang in ("a", "b", "c", "d", "e", "f") for _ in range(3)]
+    texts = language.sample_texts(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    size = {lang: sum(len(t) for x, t in texts if x == lang) for _, lang in rows}
+    assert all(1_000_000 <= n <= 1_010_000 for n in size.values())
+
+
+def test_more_languages_leave_room_for_contexts():
+    rng = random.Random(3)
+    texts = [(f"l{k}", prose(rng, ENGLISH + GERMAN, 300)) for k in range(12)]
+    few, many = (language.fit(t, table_entries=9_000) for t in (texts[:1], texts))
+    assert len(many.cost) >= len(few.cost)
+
+
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
     for i, c in enumerate(a):
