@@ -2,16 +2,18 @@
 
 Ordinary text is cut between a character that is no white space and white
 space: no pre-token crosses such a place, so pieces encode independently. A
-long stretch without white space has no such place. It is encoded by tree
-concatenation: its halves are encoded, in parallel where cores are free, and a
-window around the join is encoded anew. The window grows until it agrees with
-the tokens of both halves; what it holds then replaces what they held there.
+long stretch without white space, or of white space only, has no such place. It
+is encoded by tree concatenation: its halves are encoded, in parallel where
+cores are free, and a window around the join is encoded anew. The window grows
+until it agrees with the tokens of both halves; what it holds then replaces
+what they held there.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
 
@@ -32,6 +34,9 @@ LEAF_CHARS = 4096
 #: Tokens that a window must share with each half before it is trusted.
 AGREE = 4
 
+#: Characters that the split takes for white space; Python's own class has four control characters more.
+SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def _byte_of_character() -> dict[str, int]:
     """The alphabet of byte-level vocabularies: printable Latin-1 stands for itself, other bytes follow from U+0100."""
@@ -51,7 +56,9 @@ class Codec:
         self.core = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         self.leaf = leaf_chars
         self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.long = re.compile(rf"\S{{{leaf_chars + 1},}}")
+        self.long = re.compile(rf"[^{SPACE}]{{{leaf_chars + 1},}}|[{SPACE}]{{{leaf_chars + 1},}}")
+        self.space = re.compile(rf"[{SPACE}]")
+        self.unsplit = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """Token ids; strings of added tokens in the text become those tokens."""
@@ -63,35 +70,42 @@ class Codec:
             done = found.end()
         return ids + self._plain(text[done:])
 
+    def encode_array(self, text: str) -> np.ndarray:
+        """As `encode`, as unsigned 32-bit integers."""
+        if len(text) <= self.leaf:
+            return self.core.encode_to_numpy(text, allowed_special="all")
+        return np.array(self.encode(text), np.uint32)
+
     def _plain(self, text: str) -> list[int]:
         """Text without added tokens: long stretches by tree, what lies between them directly."""
         ids, done = [], 0
         for found in self.long.finditer(text):
-            start = found.start() - (found.start() > done and text[found.start() - 1] == " ")  # a space joins the next token
-            between = text[done:start]
-            if between and between[-1].isspace():  # the split of white space looks at what follows it
-                start = done + len(between.rstrip())
-                between = text[done:start]
-            ids += self.core.encode_ordinary(between) + self._tree(text[start : found.end()])
-            done = found.end()
+            start, end = found.span()
+            if self.space.match(text, start):
+                end -= end < len(text)  # the last white space goes with what follows
+                ids += self.core.encode_ordinary(text[done:start]) + self._tree(text[start:end], self.unsplit.encode_ordinary)
+            else:
+                while start > done and self.space.match(text, start - 1):  # the split of white space looks at what follows it
+                    start -= 1
+                ids += self.core.encode_ordinary(text[done:start]) + self._tree(text[start:end], self.core.encode_ordinary)
+            done = end
         return ids + self.core.encode_ordinary(text[done:])
 
-    def _tree(self, text: str) -> list[int]:
-        leaves = [text[k : k + self.leaf] for k in range(0, len(text), self.leaf)]
-        parts = self.core.encode_ordinary_batch(leaves, num_threads=2)
+    def _tree(self, text: str, encode: Callable[[str], list[int]]) -> list[int]:
+        parts = [encode(text[k : k + self.leaf]) for k in range(0, len(text), self.leaf)]
         while len(parts) > 1:
-            joined = [self._join(a, b) for a, b in zip(parts[::2], parts[1::2], strict=False)]
+            joined = [self._join(a, b, encode) for a, b in zip(parts[::2], parts[1::2], strict=False)]
             parts = joined + parts[len(parts) - len(parts) % 2 :]
         return parts[0]
 
-    def _join(self, left: list[int], right: list[int]) -> list[int]:
+    def _join(self, left: list[int], right: list[int], encode: Callable[[str], list[int]]) -> list[int]:
         """Ids of the joined texts, from those of each."""
         width = 4 * AGREE
         while True:
             a, b = max(0, len(left) - width), min(len(right), width)
             raw = self.core.decode_bytes(left[a:] + right[:b])
             try:
-                window = self.core.encode_ordinary(raw.decode())
+                window = encode(raw.decode())
             except UnicodeDecodeError:  # a window must not start or end inside a character
                 window = []
             starts = a == 0 or window[:AGREE] == left[a : a + AGREE]
@@ -108,7 +122,8 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def _codec(spec: str) -> Codec:
+def shared_codec(spec: str) -> Codec:
+    """The codec of a tokenizer file's text, made once in each Python worker."""
     return Codec(spec)
 
 
@@ -123,7 +138,7 @@ def encode(docs: DataFrame, spec: str, text: str = "text", ids: str = "ids") ->
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        codec = _codec(shared.value)
+        codec = shared_codec(shared.value)
         coded = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in batch.column(text)]  # lists of ints take nine times the room
         ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*coded, np.zeros(0, np.int32)])))]
@@ -136,7 +151,7 @@ def decode(docs: DataFrame, spec: str, ids: str = "ids", text: str = "decoded")
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        codec = _codec(shared.value)
+        codec = shared_codec(shared.value)
         return [pa.array([codec.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(ids)], pa.string())]
 
     return add_columns(docs, compute, [T.StructField(text, T.StringType())])
@@ -152,7 +167,7 @@ def round_trip(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        codec, rows = _codec(shared.value), []
+        codec, rows = shared_codec(shared.value), []
         for value in batch.column(text):
             ids = codec.encode(value.as_py() or "")
             rows.append((len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import automaton, bpe, columns, covertree, fuzzy, language, minhash, mixing, pii, sharding
+from meterflow.llm import automaton, bpe, columns, covertree, fuzzy, language, manifest, minhash, mixing, packing, pii, quantize, sharding
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,19 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps without strings of 100 bytes that start earlier, too."""
     left = columns.remove_repeats(_documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048."""
+    spec = bpe.read_spec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(_documents(spark, data_dir), spec)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, checked after some texts were changed on purpose."""
+    return manifest.tampering_report(_documents(spark, data_dir))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of eight numbers for every embedding, with its error."""
+    return quantize.compression_report(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

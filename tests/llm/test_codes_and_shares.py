@@ -45,6 +45,16 @@ def test_ids_equal_the_tokenizers_library(spec, leaf):
         assert codec.decode(want) == reference.decode(want, skip_special_tokens=False) == text
 
 
+@pytest.mark.parametrize("leaf", [8, bpe.LEAF_CHARS])
+def test_long_white_space_and_control_characters(spec, leaf):
+    reference, codec, rng = Tokenizer.from_str(spec), bpe.Codec(spec, leaf), random.Random(leaf)
+    pieces = ["a", " ", "\n", "\r\n", " the", "!", "\x1c", "\x85", "\u3000", "<|end|>", "12", "'s"]
+    texts = ["".join(rng.choice(pieces) * rng.choice([1, 1, 2, rng.randrange(1, 3 * leaf)]) for _ in range(rng.randrange(1, 12))) for _ in range(60)]
+    texts += [" " * 1_000_000, "a" + "\n" * 800_000 + "b"] if leaf == bpe.LEAF_CHARS else []
+    for text in texts:
+        assert codec.encode(text) == codec.encode_array(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_of_rows(spark, spec):
     texts = [None, *odd_texts(random.Random(1))]
     df = spark.createDataFrame([(k, t, 5) for k, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
