@@ -35,6 +35,9 @@ END = 0
 #: Pieces that are packed together.
 REGION = 4096
 
+#: Regions that one task packs.
+TASK_REGIONS = 16
+
 #: Islands of each region, packings on an island, times that the best migrate, and crossovers in between.
 ISLANDS = 3
 POPULATION = 4
@@ -142,7 +145,7 @@ def _numbers(value: pa.Scalar) -> np.ndarray:
     return value.values.to_numpy(zero_copy_only=False)
 
 
-def _packed_regions(regions: DataFrame, capacity: int) -> DataFrame:
+def _packed_regions(regions: DataFrame, capacity: int, tasks: int) -> DataFrame:
     """Append ``bins``, the bin of each item, to regions (``region``, ``items``, ``sizes``)."""
 
     def start(row: dict) -> dict:
@@ -164,7 +167,7 @@ def _packed_regions(regions: DataFrame, capacity: int) -> DataFrame:
         sizes = regions.select("region", "sizes")
         islands = open_.select("region", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), F.array("bins").alias("population"))
         for epoch in range(EPOCHS):
-            ready = islands.join(sizes, "region").withColumn("epoch", F.lit(epoch))
+            ready = islands.join(sizes, "region").withColumn("epoch", F.lit(epoch)).repartition(ISLANDS * tasks, "region", "island")
             evolved = materialize(_rows(ready, "region long, island int, population array<array<int>>, cost double", island))
             elites = evolved.select("region", ((F.col("island") + 1) % ISLANDS).alias("island"), F.get("population", F.lit(0)).alias("elite"))
             islands = evolved.join(elites, ["region", "island"]).select("region", "island", F.concat("population", F.array("elite")).alias("population"))
@@ -193,11 +196,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY, region: int = REGION) -> Da
     while True:
         count = items.count()
         regions = -(-count // region)
-        dealt = items.withColumn("region", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(max(regions, 1))))
+        tasks = -(-regions // TASK_REGIONS) or 1
+        dealt = items.withColumn("region", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(max(regions, 1)))).repartition(tasks, "region")
         gathered = dealt.groupBy("region").agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("x"))
         gathered = materialize(gathered.select("region", F.col("x.item").alias("items"), F.col("x.size").alias("sizes")))
         kind = "region long, items array<long>, sizes array<int>, bins array<int>, offset array<long>, loose array<boolean>"
-        placed = _rows(_packed_regions(gathered, capacity), kind, place)
+        placed = _rows(_packed_regions(gathered, capacity, tasks), kind, place)
         placed = materialize(placed.select("region", F.inline(F.arrays_zip("items", "sizes", "bins", "offset", "loose"))))
         again = regions > 1 and (before is None or count <= before // 2)  # where hardly anything fits together, more turns don't help
         number = (F.lit(turn) * F.lit(1 << 56) + F.col("region") * F.lit(1 << 14) + F.col("bins")).alias("sequence_id")
