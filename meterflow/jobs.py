@@ -224,11 +224,11 @@ def series_order(spark, data_dir):
     return timeseries.order_by_time(merged_meter(spark, data_dir, reused=False), KEYS)
 
 
-def filter_time(spark, data_dir):
-    """Merged meter rows in the 30-day look-back before the latest reading, after 2024-06-01."""
+def filter_time(spark, data_dir, after=None, now=None, lookback_seconds: int = REPORT_LOOKBACK_SECONDS, before=None):
+    """Merged meter rows in a look-back window; by default the 30 days before the latest reading, after 2024-06-01."""
     m = merged_meter(spark, data_dir, reused=False)
-    now = latest_time(table(spark, data_dir, "meter_readings"))
-    return filters.filter_time(m, after=report_after(), now=now, lookback_seconds=REPORT_LOOKBACK_SECONDS)
+    now = now or latest_time(table(spark, data_dir, "meter_readings"))
+    return filters.filter_time(m, after=after or report_after(), now=now, lookback_seconds=lookback_seconds, before=before)
 
 
 def utc_to_local(spark, data_dir):
@@ -447,12 +447,27 @@ def minute_report_export(spark, data_dir, after=None, now=None):
     return tsv.tsv_scan(spark, folder, schemas.MINUTE_REPORT)
 
 
-def _report_of(spark, meter_rows: DataFrame, plug_rows: DataFrame, sites: DataFrame, now, after=None) -> DataFrame:
-    """The report over store rows, which are cut to its window before they are merged."""
-    window = lambda rows: energy.report_window(rows, after or report_after(), now)
-    meter = materialize(ingest.merged_meter_store(window(meter_rows)))
-    pv = materialize(store.merged_pv(window(plug_rows), sites, ingest.STORE_ORDER))
-    return write_report(spark, meter, pv, scratch_folder(spark, "daily-report"))
+def _stores(spark, data_dir, folder: str, after=None) -> tuple[DataFrame, DataFrame]:
+    """Meter and plug store rows: the stored tables and what was written under `folder`, there only dates from `after` on."""
+    meter = store.read_appended(spark, f"{folder}/meter_readings", ingest.METER_STORE, after)
+    plug = store.read_appended(spark, f"{folder}/plug_readings", ingest.PLUG_STORE, after)
+    return _meter_rows(spark, data_dir).unionByName(meter), _plug_rows(spark, data_dir).unionByName(plug)
+
+
+def _now(meter: DataFrame, plugs: DataFrame, sites: DataFrame):
+    """Latest time of the meters and PV plugs."""
+    return latest_time(meter, plugs.join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
+
+
+def _report_of(spark, data_dir, folder: str, sites: DataFrame, now, after=None, only: DataFrame | None = None) -> DataFrame:
+    """The report over all store rows, or those of the sites in `only`; they are cut to its window before they are merged."""
+    after = filters.as_utc(after or report_after())
+    start = max(after, filters.as_utc(now) - dt.timedelta(seconds=REPORT_LOOKBACK_SECONDS)) if now else after
+    meter, plugs = (energy.report_window(rows, after, now) for rows in _stores(spark, data_dir, folder, start))
+    if only is not None:
+        meter, plugs = (rows.join(only.select("site_id"), "site_id", "left_semi") for rows in (meter, plugs))
+    merged = materialize(ingest.merged_meter_store(meter)), materialize(store.merged_pv(plugs, sites, ingest.STORE_ORDER))
+    return write_report(spark, *merged, scratch_folder(spark, "daily-report"))
 
 
 def report_snapshot(spark, data_dir, folder: str | None = None, now=None):
@@ -510,74 +525,70 @@ def _plug_rows(spark, data_dir) -> DataFrame:
     return ingest.as_plug_store(table(spark, data_dir, "plug_readings"))
 
 
-def backfill_meter_gaps(spark, data_dir):
-    """Estimates written back for the meter's gap minutes of the last day."""
-    rows = _meter_rows(spark, data_dir)
-    merged = ingest.merged_meter_store(rows)
-    now = latest_time(rows)
-    folder = scratch_folder(spark, "backfill-meter")
-    bf.write_estimates(spark, bf.meter_backfill_rows(merged, now), f"{folder}/meter_readings",
-                       ingest.METER_STORE, bf.stamp_after(rows))
-    return _written(spark, f"{folder}/meter_readings", ingest.METER_STORE).select("site_id", "time", "watt")
+def _backfill_meter(spark, data_dir, folder: str, now) -> tuple[DataFrame, int]:
+    """Estimates for the meter's gaps of the last day, and how many of them were new to the stores under `folder`."""
+    recent, _ = _stores(spark, data_dir, folder, bf.day_before(now))
+    merged = materialize(ingest.merged_meter_store(bf.last_day(recent, now)))
+    estimates = materialize(bf.meter_backfill_rows(merged, now))
+    stamp = bf.stamp_after(_stores(spark, data_dir, folder)[0])
+    return estimates, bf.write_estimates(spark, estimates, f"{folder}/meter_readings", ingest.METER_STORE, stamp, merged)
 
 
-def backfill_pv_gaps(spark, data_dir):
-    """Estimates written back, with the PV room, for the PV series' gap minutes of the last day."""
-    rows = _plug_rows(spark, data_dir)
-    sites = table(spark, data_dir, "sites")
-    pv = store.merged_pv(rows, sites)
-    now = latest_time(rows.join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
-    folder = scratch_folder(spark, "backfill-pv")
-    bf.write_estimates(spark, bf.pv_backfill_rows(pv, sites, now), f"{folder}/plug_readings",
-                       ingest.PLUG_STORE, bf.stamp_after(rows))
-    return _written(spark, f"{folder}/plug_readings", ingest.PLUG_STORE).select("site_id", "room", "time", "watt_last")
+def _backfill_pv(spark, data_dir, folder: str, sites: DataFrame, now) -> DataFrame:
+    """Estimates for the PV plugs' gaps of the last day; those new to the stores under `folder` are written there."""
+    _, recent = _stores(spark, data_dir, folder, bf.day_before(now))
+    merged = materialize(store.merged_pv(bf.last_day(recent, now), sites, ingest.STORE_ORDER))
+    estimates = materialize(bf.pv_backfill_rows(merged, sites, now))
+    stamp = bf.stamp_after(_stores(spark, data_dir, folder)[1])
+    bf.write_estimates(spark, estimates, f"{folder}/plug_readings", ingest.PLUG_STORE, stamp, merged)
+    return estimates
 
 
-def _written(spark, path: str, schema) -> DataFrame:
-    """Rows appended under `path`, or none if nothing was written."""
-    try:
-        return store.read_appended(spark, path, schema)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+def backfill_meter_gaps(spark, data_dir, now=None, folder: str | None = None):
+    """Estimates for the meter's gap minutes of the last day; those that the store lacks are appended to it."""
+    folder = folder or scratch_folder(spark, "backfill-meter")
+    estimates, _ = _backfill_meter(spark, data_dir, folder, now or latest_time(_stores(spark, data_dir, folder)[0]))
+    return estimates.select("site_id", "time", "watt")
 
 
-def backfill_then_report(spark, data_dir):
+def backfill_pv_gaps(spark, data_dir, now=None, folder: str | None = None):
+    """Estimates, with the PV room, for the PV series' gap minutes of the last day; those that the store lacks are appended to it."""
+    folder, sites = folder or scratch_folder(spark, "backfill-pv"), table(spark, data_dir, "sites")
+    if now is None:
+        now = latest_time(_stores(spark, data_dir, folder)[1].join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
+    return _backfill_pv(spark, data_dir, folder, sites, now).select("site_id", "room", "time", "watt_last")
+
+
+def backfill_then_report(spark, data_dir, after=None, now=None):
     """The daily report after writing the last day's meter and PV estimates back."""
-    meter_rows, plug_rows = _meter_rows(spark, data_dir), _plug_rows(spark, data_dir)
-    sites = table(spark, data_dir, "sites")
-    m, p = ingest.merged_meter_store(meter_rows), store.merged_pv(plug_rows, sites)
-    now = stored_now(spark, data_dir)
-    stamp = bf.stamp_after(meter_rows, plug_rows)
-    folder = scratch_folder(spark, "backfill-report")
-    bf.write_estimates(spark, bf.meter_backfill_rows(m, now), f"{folder}/meter_readings", ingest.METER_STORE, stamp)
-    bf.write_estimates(spark, bf.pv_backfill_rows(p, sites, now), f"{folder}/plug_readings", ingest.PLUG_STORE, stamp)
-    all_meter = meter_rows.unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE))
-    all_plug = plug_rows.unionByName(_written(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
-    return _report_of(spark, all_meter, all_plug, sites, now)
-
-
-def backfill_idempotence(spark, data_dir):
-    """The merged meter store after repeating the backfill until it stops changing."""
-    rows = _meter_rows(spark, data_dir)
-    now = latest_time(rows)
+    folder, sites = scratch_folder(spark, "backfill-report"), table(spark, data_dir, "sites")
+    now = now or stored_now(spark, data_dir)
+    _backfill_meter(spark, data_dir, folder, now)
+    _backfill_pv(spark, data_dir, folder, sites, now)
+    return _report_of(spark, data_dir, folder, sites, now, after)
+
+
+def backfill_idempotence(spark, data_dir, now=None):
+    """The merged meter store after repeating the backfill until it has nothing new to write."""
     folder = scratch_folder(spark, "backfill-rounds")
-    path = f"{folder}/meter_readings"
-    current = rows
-    while True:
-        before = ingest.merged_meter_store(current)
-        window_before = filters.filter_time(before, now=now, lookback_seconds=bf.BACKFILL_LOOKBACK_SECONDS + 60)
-        written = bf.write_estimates(spark, bf.meter_backfill_rows(before, now), path, ingest.METER_STORE,
-                                     bf.stamp_after(current))
-        current = rows.unionByName(_written(spark, path, ingest.METER_STORE))
-        if written == 0:
-            break
-        after = ingest.merged_meter_store(current)
-        window_after = filters.filter_time(after, now=now, lookback_seconds=bf.BACKFILL_LOOKBACK_SECONDS + 60)
-        if window_before.exceptAll(window_after).isEmpty() and window_after.exceptAll(window_before).isEmpty():
-            break
-    return ingest.merged_meter_store(current)
+    now = now or latest_time(_meter_rows(spark, data_dir))
+    while _backfill_meter(spark, data_dir, folder, now)[1]:
+        pass
+    return ingest.merged_meter_store(_stores(spark, data_dir, folder)[0])
+
+
+def compact_stores(spark, data_dir, folder: str | None = None):
+    """Take both reading tables into stores that hold each point once; rows before and after per store and UTC date.
+
+    With a `folder` that holds such stores already, only dates with new rows are merged again.
+    """
+    if folder is None:
+        folder = scratch_folder(spark, "compacted")
+        store.append_rows(_meter_rows(spark, data_dir), f"{folder}/meter_readings", ingest.METER_STORE)
+        store.append_rows(_plug_rows(spark, data_dir), f"{folder}/plug_readings", ingest.PLUG_STORE)
+    meter = ingest.compact_meter_store(spark, f"{folder}/meter_readings").select(F.lit("meter").alias("store"), "*")
+    plug = ingest.compact_plug_store(spark, f"{folder}/plug_readings").select(F.lit("plug").alias("store"), "*")
+    return meter.unionByName(plug)
 
 
 # ---------------------------------------------------------------- ingest
@@ -590,28 +601,20 @@ def ingest_messages_batch(spark, data_dir):
                                   folder, stamp)
 
 
-def ingest_then_report(spark, data_dir):
+def ingest_then_report(spark, data_dir, after=None, now=None):
     """The daily report over the stores extended by the ingested message log."""
-    meter_rows, plug_rows = _meter_rows(spark, data_dir), _plug_rows(spark, data_dir)
-    stamp = bf.stamp_after(meter_rows, plug_rows)
-    folder = scratch_folder(spark, "ingest-report")
-    ingest.ingest_messages(spark, table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, stamp)
-    all_meter = meter_rows.unionByName(store.read_appended(spark, f"{folder}/meter_readings", ingest.METER_STORE))
-    all_plug = plug_rows.unionByName(store.read_appended(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
-    sites = table(spark, data_dir, "sites")
-    now = latest_time(all_meter, all_plug.join(store.pv_rooms(sites), ["site_id", "room"], "left_semi"))
-    return _report_of(spark, all_meter, all_plug, sites, now)
+    folder, sites = scratch_folder(spark, "ingest-report"), table(spark, data_dir, "sites")
+    stamp = bf.stamp_after(_meter_rows(spark, data_dir), _plug_rows(spark, data_dir))
+    ingest.ingest_batch(table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, stamp)
+    return _report_of(spark, data_dir, folder, sites, now or _now(*_stores(spark, data_dir, folder), sites), after)
 
 
 def ingest_register_then_report(spark, data_dir, after=None, now=None):
     """The daily report of register sites after their raw registers are ingested."""
-    folder, stored = scratch_folder(spark, "registers-report"), _meter_rows(spark, data_dir)
-    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, bf.stamp_after(stored))
-    meter, plugs = stored.unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE)), _plug_rows(spark, data_dir)
-    now = now or latest_time(meter, plugs)
+    folder, stamp = scratch_folder(spark, "registers-report"), bf.stamp_after(_meter_rows(spark, data_dir))
+    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, stamp)
     sites = table(spark, data_dir, "sites").filter(F.col("meter_kind") == "registers")
-    of_registers = lambda rows: rows.join(sites.select("site_id"), "site_id", "left_semi")
-    return _report_of(spark, of_registers(meter), of_registers(plugs), sites, now, after)
+    return _report_of(spark, data_dir, folder, sites, now or latest_time(*_stores(spark, data_dir, folder)), after, only=sites)
 
 
 def nightly_fleet_report(spark, data_dir, after=None, now=None):
@@ -620,20 +623,13 @@ def nightly_fleet_report(spark, data_dir, after=None, now=None):
     Each step's rows are stamped after all rows before them.
     """
     folder, sites = scratch_folder(spark, "nightly"), table(spark, data_dir, "sites")
-
-    def stores() -> tuple[DataFrame, DataFrame]:
-        meter = _meter_rows(spark, data_dir).unionByName(_written(spark, f"{folder}/meter_readings", ingest.METER_STORE))
-        return meter, _plug_rows(spark, data_dir).unionByName(_written(spark, f"{folder}/plug_readings", ingest.PLUG_STORE))
-
-    ingest.ingest_messages(spark, table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, bf.stamp_after(*stores()))
-    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, bf.stamp_after(*stores()))
-    meter, plugs = stores()
-    now, stamp = now or latest_time(meter, plugs), bf.stamp_after(meter, plugs)
-    last_day = lambda rows: filters.filter_time(rows, now=now, lookback_seconds=bf.BACKFILL_LOOKBACK_SECONDS)
-    merged, pv = ingest.merged_meter_store(last_day(meter)), store.merged_pv(last_day(plugs), sites, ingest.STORE_ORDER)
-    bf.write_estimates(spark, bf.meter_backfill_rows(merged, now), f"{folder}/meter_readings", ingest.METER_STORE, stamp)
-    bf.write_estimates(spark, bf.pv_backfill_rows(pv, sites, now), f"{folder}/plug_readings", ingest.PLUG_STORE, stamp)
-    return _report_of(spark, *stores(), sites, now, after)
+    stamp = lambda: bf.stamp_after(*_stores(spark, data_dir, folder))
+    ingest.ingest_batch(table(spark, data_dir, "messages"), table(spark, data_dir, "devices"), folder, stamp())
+    ingest.ingest_registers(table(spark, data_dir, "register_readings"), table(spark, data_dir, "registers"), folder, stamp())
+    now = now or latest_time(*_stores(spark, data_dir, folder))
+    _backfill_meter(spark, data_dir, folder, now)
+    _backfill_pv(spark, data_dir, folder, sites, now)
+    return _report_of(spark, data_dir, folder, sites, now, after)
 
 
 def scale_registers(spark, data_dir):
@@ -669,12 +665,13 @@ def _streamed(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _stream_ingest(spark, data_dir, folder: str) -> str:
+def _stream_ingest(spark, data_dir, folder: str, upkeep=()) -> str:
     from meterflow.streaming.ingest import start_message_ingest
 
     use_utc(spark)
     stamp = bf.stamp_after(table(spark, data_dir, "meter_readings"))
-    _await(start_message_ingest(spark, _streamed(data_dir, "messages"), table(spark, data_dir, "devices"), f"{folder}/store", f"{folder}/checkpoint", stamp))
+    devices = table(spark, data_dir, "devices")
+    _await(start_message_ingest(spark, _streamed(data_dir, "messages"), devices, f"{folder}/store", f"{folder}/checkpoint", stamp, upkeep=upkeep))
     return f"{folder}/store"
 
 
@@ -690,16 +687,28 @@ def stream_rejects(spark, data_dir):
     return ingest.read_quarantine(spark, store_folder)
 
 
-def daily_energy_stream(spark, data_dir, after=None):
+def daily_energy_stream(spark, data_dir, after=None, folder: str | None = None):
     """Daily import and export over the stored readings and the streamed messages.
 
-    The days are worked out from the merged store, so a message that lands
-    late corrects the days it belongs to.
+    `streaming.current` keeps the days under `folder` current with every
+    micro-batch, and `current_days` reads them at any time.
     """
-    store_folder = _stream_ingest(spark, data_dir, scratch_folder(spark, "stream-days"))
-    rows = _meter_rows(spark, data_dir).unionByName(_written(spark, f"{store_folder}/meter_readings", ingest.METER_STORE))
-    rows = filters.filter_time(rows, after=after or report_after())
-    return energy.daily_import_export(ingest.merged_meter_store(rows), KEYS)
+    from meterflow.streaming import current
+
+    folder, after = folder or scratch_folder(spark, "stream-days"), after or report_after()
+    keep = current.keep_days(f"{folder}/days", after)
+    keep(_meter_rows(spark, data_dir), None)
+    _stream_ingest(spark, data_dir, folder, [keep])
+    return current.current_days(spark, f"{folder}/days")
+
+
+def live_site_status(spark, data_dir, folder: str | None = None):
+    """Each site's present grid power, PV power and load, kept current with every micro-batch of messages."""
+    from meterflow.streaming import current
+
+    folder = folder or scratch_folder(spark, "stream-status")
+    _stream_ingest(spark, data_dir, folder, [current.keep_status(f"{folder}/status", table(spark, data_dir, "sites"))])
+    return current.current_status(spark, f"{folder}/status")
 
 
 def ingest_stream_restart(spark, data_dir):

@@ -139,3 +139,17 @@ def rejects(classified: DataFrame) -> DataFrame:
     return bad.select("seq", "site_id", "topic", "payload", "received_at", "reason")
 
 
+
+
+def outcomes(classified: DataFrame) -> DataFrame:
+    """All messages with their ``outcome`` ('meter', 'plug' or 'reject') and the columns that any of them needs.
+
+    Topic and payload, the bulk of a message, stay with rejects only.
+    """
+    failed = F.col("reason").isNotNull()
+    values = ["time", "watt", "kwh_total_in", "kwh_total_out", "watt_now", "watt_last", "kwh_total"]
+    return classified.select(
+        "seq", "site_id", "received_at", "kind", "room", *values, "reason",
+        *[F.when(failed, F.col(c)).alias(c) for c in ("topic", "payload")],
+        F.when(failed, "reject").otherwise(F.col("kind")).alias("outcome"),
+    )

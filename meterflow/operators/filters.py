@@ -39,14 +39,16 @@ def scalar_instant(df: DataFrame) -> dt.datetime | None:
     return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
-def _instant(value) -> Column:
-    if isinstance(value, Column):
-        return value
+def as_utc(value: dt.datetime | str) -> dt.datetime:
+    """An aware datetime; ISO text and datetimes without a zone count as UTC."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if isinstance(value, dt.datetime) and value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def instant(value) -> Column:
+    """A point in time as a column, from a column, ISO text or a datetime."""
+    return value if isinstance(value, Column) else F.lit(as_utc(value)).cast("timestamp")
 
 
 def filter_time(df: DataFrame, after=None, now=None, lookback_seconds: int | None = None, before=None,
@@ -59,9 +61,9 @@ def filter_time(df: DataFrame, after=None, now=None, lookback_seconds: int | Non
     """
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col(time) > _instant(after))
+        cond = cond & (F.col(time) > instant(after))
     if now is not None and lookback_seconds is not None:
-        cond = cond & (F.col(time) > _instant(now) - F.make_dt_interval(secs=F.lit(lookback_seconds)))
+        cond = cond & (F.col(time) > instant(now) - F.make_dt_interval(secs=F.lit(lookback_seconds)))
     if before is not None:
-        cond = cond & (F.col(time) < _instant(before))
+        cond = cond & (F.col(time) < instant(before))
     return df.filter(cond)

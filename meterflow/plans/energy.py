@@ -28,10 +28,14 @@ def meter_daily_delta(meter: DataFrame, keys: Sequence[str] = ("site_id",), zone
 
 def daily_import_export(meter: DataFrame, keys: Sequence[str] = ("site_id",), zone: str = LOCAL_ZONE) -> DataFrame:
     """kWh imported and exported per series and local day, 3 decimals, the last day left out."""
+    return import_export_of_firsts(daily_first_counters(meter, keys, zone), keys)
+
+
+def import_export_of_firsts(firsts: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Daily import and export from the first readings (``first_in``, ``first_out``) of every day, empty ones included."""
     keys = list(keys)
-    d = meter_daily_delta(meter, keys, zone)
-    d = d.select(*keys, "day", round_half_even("kwh_in", KWH_DIGITS).alias("kwh_in"),
-                 round_half_even("kwh_out", KWH_DIGITS).alias("kwh_out"))
+    d = next_day_delta(firsts, keys, {"kwh_in": "first_in", "kwh_out": "first_out"})
+    d = d.select(*keys, "day", round_half_even("kwh_in", KWH_DIGITS).alias("kwh_in"), round_half_even("kwh_out", KWH_DIGITS).alias("kwh_out"))
     return drop_last_day(d, keys)
 
 

@@ -8,22 +8,24 @@ write stamp ranks the whole ingest after rows already stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow import schemas
 from meterflow.constants import METER_FIELDS, PLUG_FIELDS
-from meterflow.operators.decode import classify, decoded_meter, decoded_plug, rejects
+from meterflow.operators.decode import classify, decoded_meter, decoded_plug, outcomes, rejects
 from meterflow.operators.registers import register_meter_rows
-from meterflow.sources.store import append_rows, merge_points, read_appended
+from meterflow.sources.staging import staged
+from meterflow.sources.store import STORE_ORDER, append_rows, compact, merge_points, merge_writes, read_appended, store_schema
 
-# Merge order of store rows: write stamp, then landing time and log position.
-STORE_ORDER = ("written_at", "received_at", "seq")
+METER_STORE = store_schema(schemas.METER_READINGS, METER_FIELDS)
+PLUG_STORE = store_schema(schemas.PLUG_READINGS, PLUG_FIELDS)
 
-_LINEAGE = [T.StructField("received_at", T.TimestampType()), T.StructField("seq", T.LongType())]
-METER_STORE = T.StructType([*schemas.METER_READINGS.fields, *_LINEAGE])
-PLUG_STORE = T.StructType([*schemas.PLUG_READINGS.fields, *_LINEAGE])
+#: Takes the new meter and plug rows of a batch to keep a result current.
+Upkeep = Callable[[DataFrame, DataFrame], None]
 
 
 def as_meter_store(rows: DataFrame, written_at=None) -> DataFrame:
@@ -71,29 +73,37 @@ def ingested_points(meter_rows: DataFrame, plug_rows: DataFrame) -> DataFrame:
     return m.unionByName(p, allowMissingColumns=True).select(*cols)
 
 
-def write_ingest(meter_rows: DataFrame, plug_rows: DataFrame, rejected: DataFrame, folder: str) -> None:
-    """Append decoded rows to the meter and plug tables and rejects to the quarantine."""
-    append_rows(meter_rows, f"{folder}/meter_readings", METER_STORE)
-    append_rows(plug_rows, f"{folder}/plug_readings", PLUG_STORE)
-    rejected.write.mode("append").parquet(f"{folder}/quarantine")
+def ingest_batch(messages: DataFrame, devices: DataFrame, folder: str, written_at, upkeep: Sequence[Upkeep] = ()) -> None:
+    """Decode messages, append them to the stores and the quarantine under `folder`, and tell `upkeep` of the new rows.
 
+    Each payload is parsed once: what the messages turned into is written to a
+    staging table, from which the stores, the quarantine and the upkeep read.
+    """
+    with staged(outcomes(classify(messages, devices)), f"{folder}/staging", "outcome") as part:
+        meter, plug = as_meter_store(decoded_meter(part("meter")), written_at), as_plug_store(decoded_plug(part("plug")), written_at)
+        append_rows(meter, f"{folder}/meter_readings", METER_STORE)
+        append_rows(plug, f"{folder}/plug_readings", PLUG_STORE)
+        rejects(part("reject")).write.mode("append").parquet(f"{folder}/quarantine")
+        for keep in upkeep:
+            keep(meter, plug)
 
-def ingest_messages(spark: SparkSession, messages: DataFrame, devices: DataFrame, folder: str, written_at) -> DataFrame:
-    """Decode the whole log, upsert its points into the stores under `folder`, return the merged points.
 
-    The log is decoded once and cached for the three writes; a lost
-    executor only recomputes its partitions from the log.
-    """
-    c = classify(messages, devices).persist()
-    try:
-        meter = as_meter_store(decoded_meter(c), written_at)
-        plug = as_plug_store(decoded_plug(c), written_at)
-        write_ingest(meter, plug, rejects(c), folder)
-    finally:
-        c.unpersist()
+def ingest_messages(spark: SparkSession, messages: DataFrame, devices: DataFrame, folder: str, written_at) -> DataFrame:
+    """Decode the whole log, upsert its points into the stores under `folder`, return the merged points."""
+    ingest_batch(messages, devices, folder, written_at)
     return read_ingested(spark, folder)
 
 
+def compact_meter_store(spark: SparkSession, path: str, after=None, before=None) -> DataFrame:
+    """Hold each meter point once; see `store.compact`."""
+    return compact(spark, path, METER_STORE, lambda rows: merge_writes(rows, ["site_id", "time"], METER_FIELDS), after, before)
+
+
+def compact_plug_store(spark: SparkSession, path: str, after=None, before=None) -> DataFrame:
+    """Hold each plug point once; see `store.compact`."""
+    return compact(spark, path, PLUG_STORE, lambda rows: merge_writes(rows, ["site_id", "room", "time"], PLUG_FIELDS), after, before)
+
+
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """Merged points of the stores under `folder`."""
     meter = read_appended(spark, f"{folder}/meter_readings", METER_STORE)

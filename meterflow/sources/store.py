@@ -4,11 +4,18 @@ A store is a Parquet table of readings with a ``written_at`` stamp. Writers
 only append; readers merge all rows of one point (series key and time) field
 by field, and the latest write with a non-null value wins. That makes every
 write idempotent: repeating rows, or replaying a whole batch, changes nothing.
+
+Stores that the library writes have one partition per UTC date, so a time
+window reads its days only. `compact` merges the rows of a date into a new
+generation of it. Each field keeps the stamp of its own write, so a row that
+arrives later but was written earlier still loses. Old generations are no
+longer read, but stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,7 @@ from meterflow.constants import (
     PV_FIELDS,
 )
 from meterflow.functions.scalars import second_start
+from meterflow.operators.filters import instant
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -31,23 +39,43 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_value(field: str, order: Sequence[str]) -> Column:
-    """Value of `field` from the row latest in `order` among rows where it is non-null.
+#: What ranks the writes of one point: write stamp, then landing time and log position.
+STORE_ORDER = ("written_at", "received_at", "seq")
 
-    Rows equal in `order` resolve to the larger value, so the result does
-    not depend on row order. Null when the field is null in every row.
-    """
-    ranked = F.struct(*[F.col(c) for c in order], F.col(field).alias("_v"))
-    return F.max(F.when(F.col(field).isNotNull(), ranked)).getField("_v").alias(field)
+_STAMP = T.StructType([T.StructField("written_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()), T.StructField("seq", T.LongType())])
+
+
+def store_schema(readings: T.StructType, fields: Sequence[str]) -> T.StructType:
+    """Columns of a store: the readings, where they come from, and the ``stamps`` of merged fields."""
+    stamps = T.StructType([T.StructField(f, _STAMP) for f in fields])
+    return T.StructType([*readings.fields, *_STAMP.fields[1:], T.StructField("stamps", stamps)])
+
+
+def _latest_write(df: DataFrame, field: str, order: Sequence[str]) -> Column:
+    """(``_rank``, ``_v``) of the latest write of `field`; null when the field is null in every row."""
+    rank = F.struct(*[F.col(c) for c in order])
+    if "stamps" in df.columns:
+        own = F.col("stamps").getField(field)
+        rank = F.when(own.isNotNull(), F.struct(*[own.getField(c).alias(c) for c in order])).otherwise(rank)
+    return F.max(F.when(F.col(field).isNotNull(), F.struct(rank.alias("_rank"), F.col(field).alias("_v"))))
 
 
 def merge_points(df: DataFrame, keys: Sequence[str], fields: Sequence[str], order: Sequence[str] = ("written_at",)) -> DataFrame:
     """One row per point: each field takes its latest non-null write.
 
-    The aggregation is partial before the shuffle, so copies of one point,
-    however many, are collapsed where they are read.
+    Writes equal in `order` resolve to the larger value, so the result does not
+    depend on row order. The aggregation is partial before the shuffle, so
+    copies of one point, however many, are collapsed where they are read.
     """
-    return df.groupBy(*keys).agg(*[latest_value(f, order) for f in fields])
+    return df.groupBy(*keys).agg(*[_latest_write(df, f, order)["_v"].alias(f) for f in fields])
+
+
+def merge_writes(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Store rows merged into one row per point that any later write still merges with exactly."""
+    latest = rows.groupBy(*keys).agg(F.max("written_at").alias("written_at"), *[_latest_write(rows, f, STORE_ORDER).alias(f) for f in fields])
+    stamps = F.struct(*[F.col(f)["_rank"].alias(f) for f in fields]).alias("stamps")
+    lineage = [F.lit(None).cast(f.dataType).alias(f.name) for f in _STAMP.fields[1:]]
+    return latest.select(*keys, *[F.col(f)["_v"].alias(f) for f in fields], "written_at", *lineage, stamps)
 
 
 def merge_meter(readings: DataFrame, order: Sequence[str] = ("written_at",)) -> DataFrame:
@@ -113,14 +141,99 @@ def plug_points(readings: DataFrame) -> DataFrame:
     return to_points(readings, PLUG_MEASUREMENT, {"room": "room"}, PLUG_FIELD_KEYS)
 
 
-def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
-    """Append rows to a store table, partitioned by UTC date for pruning."""
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    out = df.select(*cols).withColumn("date", F.to_date(F.col("time")))
-    out.write.mode("append").partitionBy("date").parquet(path)
+def _folder(spark: SparkSession, path: str):
+    """The file system and the path object of a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _generations(spark: SparkSession, path: str) -> dict[dt.date, int]:
+    """The generation of each date that was compacted; other dates are in generation 0."""
+    fs, folder = _folder(spark, f"{path}/date=*/generation=*/_CURRENT")
+    found = fs.globStatus(folder) or []
+    places = [str(f.getPath().getParent()).rsplit("/", 2)[1:] for f in found]
+    current: dict[dt.date, int] = {}
+    for date, generation in places:
+        date, generation = dt.date.fromisoformat(date.partition("=")[2]), int(generation.partition("=")[2])
+        current[date] = max(generation, current.get(date, 0))
+    return current
+
+
+def _generation_of(current: dict[dt.date, int]) -> Column:
+    """The generation that the ``date`` of a row is in."""
+    if not current:
+        return F.lit(0)
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in current.items() for x in pair])[F.col("date")], F.lit(0))
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by `append_rows`, without its date partition column."""
-    full = T.StructType([*schema.fields, T.StructField("date", T.DateType())])
-    return spark.read.schema(full).parquet(path).drop("date")
+def _write(rows: DataFrame, path: str) -> None:
+    """Add files of even size; each holds as few dates as possible."""
+    rows.hint("rebalance", "date", "generation").write.mode("append").partitionBy("date", "generation").parquet(path)
+
+
+def append_rows(df: DataFrame, path: str, schema: T.StructType, on: str = "time") -> None:
+    """Append rows to a store, one partition per UTC date of `on`. A store has one writer at a time."""
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    out = df.select(*cols, F.lit(False).alias("merged")).withColumn("date", F.to_date(F.col(on)))
+    _write(out.withColumn("generation", _generation_of(_generations(df.sparkSession, path))), path)
+
+
+def _dated(spark: SparkSession, path: str, schema: T.StructType, after=None, before=None) -> DataFrame:
+    extra = [T.StructField("merged", T.BooleanType()), T.StructField("date", T.DateType()), T.StructField("generation", T.IntegerType())]
+    full = T.StructType([*schema.fields, *extra])
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(path).where(F.col("generation") == _generation_of(_generations(spark, path)))
+    if after is not None:
+        rows = rows.where(F.col("date") >= F.to_date(instant(after)))
+    return rows if before is None else rows.where(F.col("date") <= F.to_date(instant(before)))
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType, after=None, before=None) -> DataFrame:
+    """Rows of a store written by `append_rows`; none if nothing was written yet.
+
+    With `after` or `before` (instants), only dates that can hold such rows are
+    read; the rows themselves still need `filter_time`.
+    """
+    return _dated(spark, path, schema, after, before).select(*schema.names)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], after=None, before=None, on: str = "time") -> DataFrame:
+    """Merge the rows of each date that got new ones; return (``date``, ``rows_before``, ``rows_after``) for all dates.
+
+    `merge` must give the same rows again from its own result. The merged rows
+    of a date are read back and compared before they take the place of the old.
+    """
+    rows = _dated(spark, path, schema, after, before)
+    counts = rows.groupBy("date").agg(F.count(F.lit(1)).alias("rows_before"), F.count(F.when(~F.col("merged"), 1)).alias("new")).collect()
+    open_ = [r["date"] for r in counts if r["new"]]
+    after_ = {r["date"]: r["rows_before"] for r in counts}
+    if open_:
+        current = _generations(spark, path)
+        old = merge(rows.where(F.col("date").isin(open_)).select(*schema.names))
+        dated = lambda df: df.withColumn("date", F.to_date(F.col(on)))
+        tried = {d: _next_generation(spark, path, d, current) for d in open_}
+        _write(dated(old).withColumns({"merged": F.lit(True), "generation": _generation_of(tried)}), path)
+        full = T.StructType([*schema.fields, T.StructField("date", T.DateType()), T.StructField("generation", T.IntegerType())])
+        written = spark.read.schema(full).parquet(path).where(F.col("date").isin(open_) & (F.col("generation") == _generation_of(tried)))
+        digest = [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*schema.names).cast("decimal(20,0)")).alias("digest")]
+        want, got = ({r["date"]: (r["n"], r["digest"]) for r in dated(df).groupBy("date").agg(*digest).collect()} for df in (old, merge(written.select(*schema.names))))
+        if want != got:
+            raise RuntimeError(f"merged rows under {path} differ from those they were made of; the old ones stay in use")
+        for date, generation in tried.items():
+            fs, marker = _folder(spark, f"{path}/date={date}/generation={generation}/_CURRENT")
+            fs.createNewFile(marker)
+            after_[date] = got[date][0]
+    report = [(r["date"], r["rows_before"], after_[r["date"]]) for r in counts]
+    return spark.createDataFrame(report, "date date, rows_before long, rows_after long")
+
+
+def _next_generation(spark: SparkSession, path: str, date: dt.date, current: dict[dt.date, int]) -> int:
+    """A generation without files, those of an interrupted run included."""
+    generation = current.get(date, 0) + 1
+    while True:
+        fs, folder = _folder(spark, f"{path}/date={date}/generation={generation}")
+        if not fs.exists(folder):
+            return generation
+        generation += 1

@@ -24,7 +24,7 @@ def tsv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     gathers the rows into one file, which only suits small outputs such as
     the daily report.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df  # only the write runs in one task
     out.write.options(**_OPTIONS).csv(path)
 
 
