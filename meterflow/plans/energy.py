@@ -113,25 +113,3 @@ def daily_table(meter: DataFrame, pv: DataFrame, keys: Sequence[str] = ("site_id
 def report_window(df: DataFrame, after, now, lookback_seconds: int = REPORT_LOOKBACK_SECONDS) -> DataFrame:
     """Readings inside the report window: time > after and time > now - look-back."""
     return filter_time(df, after=after, now=now, lookback_seconds=lookback_seconds)
-
-
-def daily_report(meter: DataFrame, pv: DataFrame, after, now, keys: Sequence[str] = ("site_id",),
-                 zone: str = LOCAL_ZONE, lookback_seconds: int = REPORT_LOOKBACK_SECONDS) -> DataFrame:
-    """The daily savings report: per site and local day, import, export, PV and saved kWh.
-
-    Both merged series are cut to the window first; each site's last,
-    incomplete day is dropped.
-    """
-    keys = list(keys)
-    m = report_window(meter, after, now, lookback_seconds)
-    p = report_window(pv, after, now, lookback_seconds)
-    return drop_last_day(daily_table(m, p, keys, zone), keys)
-
-
-def minute_report(meter: DataFrame, pv: DataFrame, after, now, keys: Sequence[str] = ("site_id",),
-                  lookback_seconds: int = REPORT_LOOKBACK_SECONDS) -> DataFrame:
-    """Per-minute meter, PV, load and saving over the report window, unrounded."""
-    keys = list(keys)
-    m = report_window(meter, after, now, lookback_seconds)
-    p = report_window(pv, after, now, lookback_seconds)
-    return repaired_minutes(m, p, keys).select(*keys, "time", "meter", "pv", "load", "saving")

@@ -402,6 +402,108 @@ SELECT site_id, time,
 FROM scaled WHERE name IN ('kwh_total_in', 'watt', 'kwh_total_out')
 GROUP BY site_id, time"""
 
+# ---------------------------------------------------------------- stores that several steps write to
+
+
+def _overlay(base: str, later: str, keys: str, *fields: str) -> str:
+    """Points of `base` with those of `later` written over them, field by field."""
+    values = ", ".join(f"coalesce(l.{f}, b.{f}) AS {f}" for f in fields)
+    return f"(SELECT {keys}, {values} FROM {base} b FULL JOIN {later} l USING ({keys}))"
+
+
+_METER = ("site_id, time", "watt", "kwh_total_in", "kwh_total_out")
+_PLUG = ("site_id, room, time", "watt_now", "watt_last", "kwh_total")
+
+
+def _pv_of(plugs: str) -> str:
+    return f"(SELECT p.* FROM {plugs} p JOIN sites s ON p.site_id = s.site_id AND p.room = s.pv_room)"
+
+
+def _chain_over(meter: str, pv: str, now: str, days: int, result: str) -> str:
+    """`result` from the repair and report of the last `days` before `now`."""
+    return f"""(WITH kept_meter AS (SELECT * FROM {meter} WHERE time > {_AFTER} AND time > {now} - INTERVAL {days} DAY),
+kept_pv AS (SELECT * FROM {pv} WHERE time > {_AFTER} AND time > {now} - INTERVAL {days} DAY),
+{_series_chain("kept_meter", "kept_pv")}
+{result})"""
+
+
+def _estimates(meter: str, pv: str, now: str) -> tuple[str, str]:
+    """What a backfill of the last day before `now` writes to the meter and plug stores."""
+    of_meter = "SELECT site_id, time, watt, NULL::DOUBLE AS kwh_total_in, NULL::DOUBLE AS kwh_total_out FROM meter_filled WHERE kwh_total_in IS NULL"
+    of_pv = """SELECT f.site_id, s.pv_room AS room, f.time, NULL::DOUBLE AS watt_now, f.watt_last, NULL::DOUBLE AS kwh_total
+FROM pv_filled f JOIN sites s ON f.site_id = s.site_id WHERE f.kwh_total IS NULL"""
+    return _chain_over(meter, pv, now, 1, of_meter), _chain_over(meter, pv, now, 1, of_pv)
+
+
+_REPORT = "SELECT site_id, day, kwh_in, kwh_out, kwh_pv, kwh_saved FROM report"
+_LATEST = "(SELECT max(time) FROM (SELECT time FROM {} UNION ALL SELECT time FROM {}))"
+
+_KNOWN = _with(
+    MERGED_METER,
+    MERGED_PLUG,
+    MERGED_PV,
+    f"ingested AS MATERIALIZED ({INGEST_MESSAGES_BATCH})",
+    f"known_meter AS MATERIALIZED {_overlay('merged_meter', "(FROM ingested WHERE kind = 'meter')", *_METER)}",
+    f"known_plug AS MATERIALIZED {_overlay('merged_plug', "(FROM ingested WHERE kind = 'plug')", *_PLUG)}",
+    f"known_pv AS MATERIALIZED {_pv_of('known_plug')}",
+    f"registered AS MATERIALIZED ({INGEST_REGISTER_READINGS})",
+)
+
+MESSAGE_SOURCE_SCAN = "SELECT * FROM messages"
+
+COMPACT_STORES = """
+SELECT 'meter' AS store, CAST(timezone('UTC', time) AS DATE) AS date, count(*) AS rows_before, count(DISTINCT (site_id, time)) AS rows_after
+FROM meter_readings GROUP BY 2
+UNION ALL
+SELECT 'plug', CAST(timezone('UTC', time) AS DATE), count(*), count(DISTINCT (site_id, room, time)) FROM plug_readings GROUP BY 2"""
+
+DAILY_ENERGY_STREAM = f"""{_KNOWN}
+SELECT * FROM {_chain_over("known_meter", "merged_pv", "now()", 100_000, """
+SELECT site_id, day, round_even(kwh_in * 1000, 0) / 1000 AS kwh_in, round_even(kwh_out * 1000, 0) / 1000 AS kwh_out
+FROM (SELECT *, max(day) OVER (PARTITION BY site_id) AS last_day FROM meter_delta) WHERE day < last_day""")}"""
+
+LIVE_SITE_STATUS = f"""{_KNOWN},
+grid AS (SELECT site_id, max(time) AS meter_time, arg_max(watt, time) AS grid_watt FROM ingested WHERE kind = 'meter' GROUP BY site_id),
+roof AS (SELECT site_id, max(time) AS pv_time, arg_max(watt_now, time) AS pv_watt FROM {_pv_of("(FROM ingested WHERE kind = 'plug')")} GROUP BY site_id)
+SELECT site_id, meter_time, grid_watt, pv_time, pv_watt,
+       CASE WHEN grid_watt + pv_watt < 0 THEN 0 ELSE grid_watt + pv_watt END AS load_watt
+FROM grid FULL JOIN roof USING (site_id)"""
+
+LATE_MESSAGE_INGEST = INGEST_MESSAGES_BATCH.replace("SELECT 'meter' AS kind", """
+, late AS (
+    SELECT 'meter' AS kind, site_id, '' AS room, time FROM meter_points WHERE received_at > time + INTERVAL 1 HOUR
+    UNION SELECT 'plug', site_id, room, time FROM plug_points WHERE received_at > time + INTERVAL 1 HOUR
+)
+SELECT p.* FROM (SELECT 'meter' AS kind""") + """) p
+WHERE (p.kind, p.site_id, coalesce(p.room, ''), p.time) IN (SELECT (kind, site_id, room, time) FROM late)"""
+
+INGEST_THEN_REPORT = f"{_KNOWN}\nSELECT * FROM {_chain_over('known_meter', 'known_pv', _LATEST.format('known_meter', 'known_pv'), 30, _REPORT)}"
+
+BACKFILL_IDEMPOTENCE = f"""{_with(MERGED_METER, MERGED_PLUG, MERGED_PV)}
+SELECT * FROM {_overlay("merged_meter", _estimates("merged_meter", "merged_pv", "(SELECT max(time) FROM merged_meter)")[0], *_METER)}"""
+
+
+def _backfilled_report(before: str, meter: str, plugs: str, pv: str, now: str) -> str:
+    """The report after a backfill of the last day of `meter` and `pv`."""
+    of_meter, of_pv = _estimates(meter, pv, now)
+    return f"""{before},
+filled_meter AS MATERIALIZED {_overlay(meter, of_meter, *_METER)},
+filled_plug AS MATERIALIZED {_overlay(plugs, of_pv, *_PLUG)}
+SELECT * FROM {_chain_over("filled_meter", _pv_of("filled_plug"), now, 30, _REPORT)}"""
+
+
+BACKFILL_THEN_REPORT = _backfilled_report(_with(MERGED_METER, MERGED_PLUG, MERGED_PV), "merged_meter", "merged_plug", "merged_pv", _NOW)
+
+INGEST_REGISTER_THEN_REPORT = f"""{_KNOWN},
+all_meter AS MATERIALIZED {_overlay("merged_meter", "registered", *_METER)}
+SELECT * FROM {_chain_over("all_meter", "merged_pv", _LATEST.format("all_meter", "merged_plug"), 30, _REPORT)}
+WHERE site_id IN (SELECT site_id FROM sites WHERE meter_kind = 'registers')"""
+
+NIGHTLY_FLEET_REPORT = _backfilled_report(
+    f"{_KNOWN},\nall_meter AS MATERIALIZED {_overlay('known_meter', 'registered', *_METER)}", "all_meter", "known_plug", "known_pv", _LATEST.format("all_meter", "known_plug")
+)
+
+
 QUERY_SQL: dict[str, str] = {
     "store_merge_meter": STORE_MERGE_METER,
     "store_merge_plug": STORE_MERGE_PLUG,
@@ -457,4 +559,14 @@ QUERY_SQL: dict[str, str] = {
     "scale_registers": SCALE_REGISTERS,
     "ingest_register_readings": INGEST_REGISTER_READINGS,
     "ingest_register_stream": INGEST_REGISTER_READINGS,
+    "message_source_scan": MESSAGE_SOURCE_SCAN,
+    "compact_stores": COMPACT_STORES,
+    "daily_energy_stream": DAILY_ENERGY_STREAM,
+    "live_site_status": LIVE_SITE_STATUS,
+    "late_message_ingest": LATE_MESSAGE_INGEST,
+    "ingest_then_report": INGEST_THEN_REPORT,
+    "backfill_idempotence": BACKFILL_IDEMPOTENCE,
+    "backfill_then_report": BACKFILL_THEN_REPORT,
+    "ingest_register_then_report": INGEST_REGISTER_THEN_REPORT,
+    "nightly_fleet_report": NIGHTLY_FLEET_REPORT,
 }

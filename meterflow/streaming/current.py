@@ -21,13 +21,19 @@ from meterflow.plans.energy import import_export_of_firsts
 from meterflow.plans.ingest import Upkeep
 from meterflow.sources.store import append_rows, compact, pv_rooms, read_appended
 
-#: A reading with what ranks its write; see `store.STORE_ORDER`.
-_READING = "struct<time:timestamp,written_at:timestamp,received_at:timestamp,seq:long,value:double>"
-#: The same with all but the time negated, so that the smallest is the latest write of the earliest time.
-_FIRST = "struct<time:timestamp,written_at:long,received_at:long,seq:long,value:double>"
+def _summary(*names: str, rank: T.DataType) -> list[T.StructField]:
+    """Columns that hold one reading each, with what ranks its write (see `store.STORE_ORDER`)."""
+    order = [T.StructField("written_at", rank), T.StructField("received_at", rank), T.StructField("seq", T.LongType())]
+    reading = T.StructType([T.StructField("time", T.TimestampType()), *order, T.StructField("value", T.DoubleType())])
+    return [T.StructField(name, reading) for name in names]
 
-FIRSTS = T.StructType.fromDDL(f"site_id long, day date, first_in {_FIRST}, first_out {_FIRST}")
-STATUS = T.StructType.fromDDL(f"site_id long, day date, meter {_READING}, pv {_READING}")
+
+_KEYS = [T.StructField("site_id", T.LongType()), T.StructField("day", T.DateType())]
+
+#: First readings of a day; all but the time is negated, so that the smallest is the latest write of the earliest time.
+FIRSTS = T.StructType([*_KEYS, *_summary("first_in", "first_out", rank=T.LongType())])
+#: Latest readings of a site.
+STATUS = T.StructType([*_KEYS, *_summary("meter", "pv", rank=T.TimestampType())])
 
 
 def _first(counter: str) -> Column:

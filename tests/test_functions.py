@@ -53,12 +53,12 @@ def test_extract_power(spark):
     payloads = [
         '{"Time":"2024-03-17T08:12:35","MT681":{"Total_in":21.5108,"Power_cur":95,"Total_out":9.0725}}',
         '{"Time":"2024-07-19T11:26:04","MT681":{"Total_in":203.4417,"Power_cur":64.7,"Total_out":311.0962}}',
-        '{"MT681":{"Power_cur":-79.9}}',
+        '{"MT681":{"Power_cur":-341.6}}',
         '{"MT681":{"Total_in":1}}',
         '{"Time":"2024-10-19T14:20:00","MT681":{"Total_in":8023.5512,"Power_cur":13.9,"Tot',
     ]
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
-    assert [r[0] for r in df.select(S.extract_power("p")).collect()] == [95, 64, -79, None, 13]
+    assert [r[0] for r in df.select(S.extract_power("p")).collect()] == [95, 64, -341, None, 13]
 
 
 def test_topics(spark):

@@ -6,9 +6,11 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from meterflow.jobs import write_report
 from meterflow.operators.timeseries import fill_backward, rolling_mean, with_previous
-from meterflow.plans.energy import daily_first_counters, daily_report, meter_daily_delta, self_consumption, total_import
+from meterflow.plans.energy import daily_first_counters, meter_daily_delta, self_consumption, total_import
 from meterflow.plans.repair import fill_meter_gaps, fill_pv_gaps
+from meterflow.session import scratch_folder
 
 UTC = dt.timezone.utc
 METER = "site_id long, time timestamp, watt double, kwh_total_in double, kwh_total_out double"
@@ -78,8 +80,7 @@ def test_whole_report_on_long_and_short_days(spark):
     for day, (minutes, kwh_out, kwh_pv, kwh_saved) in expected.items():
         m, p, n = _day_of_minutes(spark, day)
         assert n == minutes
-        now = at(day + "T00:00") + dt.timedelta(days=2)
-        rows = daily_report(m, p, after=at("2024-01-01T00:00"), now=now).collect()
+        rows = write_report(spark, m, p, scratch_folder(spark, "test-report")).collect()
         assert len(rows) == 1
         r = rows[0]
         assert (r.day.isoformat(), r.kwh_in, r.kwh_out, r.kwh_pv, r.kwh_saved) == (day, 0.0, kwh_out, kwh_pv, kwh_saved)
