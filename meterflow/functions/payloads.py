@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.schemas import METER_VALUES, PAYLOAD_FULL, PAYLOAD_TOP, PLUG_ENERGY, PLUG_TEMPERATURE
+from meterflow.schemas import METER_VALUES, PAYLOAD_METER, PAYLOAD_PLUG, PAYLOAD_TOP, PLUG_ENERGY, PLUG_TEMPERATURE
 
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 

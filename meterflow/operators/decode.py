@@ -21,106 +21,106 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Parse every subscribed message once and add its decoded values and reject reason.
-
-    Output columns: the message columns, ``kind`` ('meter' or 'plug'),
-    ``room``, ``time``, the value columns of both kinds, ``temperature``,
-    ``watts`` (the per-minute power array) and ``reason`` (null when the
-    message decodes). Repeated messages stay repeated.
+def _parsed(messages: DataFrame, schema: str) -> DataFrame:
+    """Add ``_full``, the payload parsed with `schema`, ``_ok``, whether that worked, and ``_j``, its top level if not.
+
+    Each payload is parsed once. Only a payload that the parse rejects is parsed
+    again level by level, which tells text that is not a JSON object apart from
+    an object with a malformed field. Parses are produced by one-row generators:
+    the optimizer does not push later filters (on the reject reason, say) below a
+    generator, so it cannot rewrite them to run the parses again inside the filter.
     """
-    subs = filter_topics(messages).withColumn("kind", F.when(F.col("topic") == METER_TOPIC, "meter").otherwise("plug"))
-    # only plugs are joined: the meter messages of a site would all share one key without a device
-    plugs = subs.where("kind = 'plug'").withColumn("device", topic_device("topic"))
-    plugs = plugs.join(unique_devices(devices), ["site_id", "device"], "left")
-    subs = subs.where("kind = 'meter'").unionByName(plugs, allowMissingColumns=True)
-    is_meter = F.col("kind") == "meter"
-    is_plug = F.col("kind") == "plug"
-
-    # Each payload is parsed once with the schema of both kinds. Only a
-    # payload that parse rejects is parsed again level by level, which tells
-    # text that is not a JSON object apart from an object with a malformed
-    # field. Parses are produced by one-row generators: the optimizer does
-    # not push later filters (on the reject reason, say) below a generator,
-    # so it cannot rewrite them to run the parses again inside the filter.
-    full = evaluate_once(subs, _full=P.parse_object("payload", P.PAYLOAD_FULL))
+    full = evaluate_once(messages, _full=P.parse_object("payload", schema))
     full = full.withColumn("_ok", F.col("_full").isNotNull() & F.col("_full._corrupt").isNull())
-    ok = F.col("_ok")
-    retry = ~ok & F.col("payload").isNotNull()
-    top = evaluate_once(full, _jr=F.when(retry, P.parse_object("payload", P.PAYLOAD_TOP)))
-    top = top.withColumn("_j", P.valid_object(F.col("_jr"))).drop("_jr")
-    nested = evaluate_once(
-        top,
-        _mtr=F.when(retry & is_meter, P.parse_object(F.col("_j.MT681"), P.METER_VALUES)),
-        _enr=F.when(retry & is_plug, P.parse_object(F.col("_j.aenergy"), P.PLUG_ENERGY)),
-        _tempr=F.when(retry & is_plug, P.parse_object(F.col("_j.temperature"), P.PLUG_TEMPERATURE)),
+    top = evaluate_once(full, _jr=F.when(_retry(), P.parse_object("payload", P.PAYLOAD_TOP)))
+    return top.withColumn("_j", P.valid_object(F.col("_jr"))).drop("_jr")
+
+
+def _retry() -> Column:
+    return ~F.col("_ok") & F.col("payload").isNotNull()
+
+
+def _field(full: str, retried: str) -> Column:
+    return F.when(F.col("_ok"), F.col(full)).otherwise(F.col(retried))
+
+
+def _is_object() -> Column:
+    return (F.col("_ok") | F.col("_j").isNotNull()) & P.single_object("payload")
+
+
+def _classified_meter(messages: DataFrame, zone: str) -> DataFrame:
+    """Meter messages with their values and reject reason."""
+    parsed = evaluate_once(_parsed(messages, P.PAYLOAD_METER), _mtr=F.when(_retry(), P.parse_object(F.col("_j.MT681"), P.METER_VALUES)))
+    parsed = parsed.withColumn("_mt", P.valid_object(F.col("_mtr")))
+    values = parsed.select(
+        *messages.columns,
+        _is_object().alias("_object"),
+        _field("_full.Time", "_j.Time").alias("local_text"),
+        P.as_number(_field("_full.MT681.Power_cur", "_mt.Power_cur")).alias("watt"),
+        P.as_number(_field("_full.MT681.Total_in", "_mt.Total_in")).alias("kwh_total_in"),
+        P.as_number(_field("_full.MT681.Total_out", "_mt.Total_out")).alias("kwh_total_out"),
     )
-    nested = nested.select(
-        "*",
-        P.valid_object(F.col("_mtr")).alias("_mt"),
-        P.valid_object(F.col("_enr")).alias("_en"),
-        P.valid_object(F.col("_tempr")).alias("_temp"),
-    ).drop("_mtr", "_enr", "_tempr")
-    by_minute_text = F.when(retry & is_plug, P.parse_numbers(F.col("_en.by_minute")))
-    by_minute_full = F.transform(F.col("_full.aenergy.by_minute"), lambda x: x.try_cast("double"))
-    nested = evaluate_once(nested, _bm=F.when(ok, by_minute_full).otherwise(by_minute_text))
-
-    def field(full_path: str, retry_path: str) -> Column:
-        return F.when(ok, F.col(full_path)).otherwise(F.col(retry_path))
-
-    values = nested.select(
+    values = values.withColumn("time", local_to_utc("local_text", zone))
+    missing = F.col("local_text").isNull() | F.col("watt").isNull() | F.col("kwh_total_in").isNull() | F.col("kwh_total_out").isNull()
+    reason = (
+        F.when(~F.col("_object"), "invalid_json")
+        .when(missing | P.quoted_meter_value("payload"), "missing_field")
+        .when(F.col("time").isNull(), "bad_time")
+    )
+    return values.select(*messages.columns, F.lit("meter").alias("kind"), "local_text", "time", "watt", "kwh_total_in", "kwh_total_out", reason.alias("reason"))
+
+
+def _classified_plug(messages: DataFrame, devices: DataFrame) -> DataFrame:
+    """Plug messages with their room, values and reject reason."""
+    plugs = messages.withColumn("device", topic_device("topic")).join(unique_devices(devices), ["site_id", "device"], "left")
+    parsed = evaluate_once(
+        _parsed(plugs, P.PAYLOAD_PLUG),
+        _enr=F.when(_retry(), P.parse_object(F.col("_j.aenergy"), P.PLUG_ENERGY)),
+        _tempr=F.when(_retry(), P.parse_object(F.col("_j.temperature"), P.PLUG_TEMPERATURE)),
+    )
+    parsed = parsed.withColumns({"_en": P.valid_object(F.col("_enr")), "_temp": P.valid_object(F.col("_tempr"))})
+    whole = F.transform(F.col("_full.aenergy.by_minute"), lambda x: x.try_cast("double"))
+    parsed = evaluate_once(parsed, _bm=F.when(F.col("_ok"), whole).otherwise(F.when(_retry(), P.parse_numbers(F.col("_en.by_minute")))))
+    values = parsed.select(
         *messages.columns,
-        "kind",
         "device",
         "room",
-        ((ok | F.col("_j").isNotNull()) & P.single_object("payload")).alias("_object"),
-        (is_meter & P.quoted_meter_value("payload")).alias("_quoted"),
-        field("_full.Time", "_j.Time").alias("local_text"),
-        P.as_number(field("_full.MT681.Power_cur", "_mt.Power_cur")).alias("_power"),
-        P.as_number(field("_full.MT681.Total_in", "_mt.Total_in")).alias("_in"),
-        P.as_number(field("_full.MT681.Total_out", "_mt.Total_out")).alias("_out"),
-        P.as_number(field("_full.apower", "_j.apower")).alias("_apower"),
-        P.as_number(field("_full.aenergy.total", "_en.total")).alias("_total"),
+        _is_object().alias("_object"),
+        P.as_number(_field("_full.apower", "_j.apower")).alias("watt_now"),
+        P.as_number(_field("_full.aenergy.total", "_en.total")).alias("_total"),
         P.all_numbers(F.col("_bm")).alias("_by_minute"),
-        P.as_integer(field("_full.aenergy.minute_ts", "_en.minute_ts")).alias("minute_ts"),
-        P.as_number(field("_full.temperature.tC", "_temp.tC")).alias("temperature"),
-    )
-    values = values.withColumn("_meter_time", F.when(is_meter, local_to_utc("local_text", zone)))
-    values = values.withColumn("_watts", F.when(is_plug, minute_energy_to_watts("_by_minute")))
-    meter_missing = (
-        F.col("local_text").isNull() | F.col("_power").isNull() | F.col("_in").isNull() | F.col("_out").isNull() | F.col("_quoted")
-    )
-    plug_missing = (
-        F.col("_apower").isNull() | F.col("_total").isNull() | F.col("_by_minute").isNull() | F.col("minute_ts").isNull()
+        P.as_integer(_field("_full.aenergy.minute_ts", "_en.minute_ts")).alias("minute_ts"),
+        P.as_number(_field("_full.temperature.tC", "_temp.tC")).alias("temperature"),
     )
-    reason: Column = (
-        F.when(is_plug & F.col("room").isNull(), "unknown_device")
+    missing = F.col("watt_now").isNull() | F.col("_total").isNull() | F.col("_by_minute").isNull() | F.col("minute_ts").isNull()
+    reason = (
+        F.when(F.col("room").isNull(), "unknown_device")
         .when(~F.col("_object"), "invalid_json")
-        .when(is_meter & meter_missing, "missing_field")
-        .when(is_plug & plug_missing, "missing_field")
-        .when(is_plug & (F.size("_by_minute") < 2), "short_by_minute")
-        .when(is_meter & F.col("_meter_time").isNull(), "bad_time")
+        .when(missing, "missing_field")
+        .when(F.size("_by_minute") < 2, "short_by_minute")
     )
+    watts = minute_energy_to_watts("_by_minute")
     return values.select(
-        *messages.columns,
-        "kind",
-        "device",
-        "room",
-        "local_text",
-        "minute_ts",
-        F.when(is_meter, F.col("_meter_time")).otherwise(epoch_to_utc("minute_ts")).alias("time"),
-        F.when(is_meter, F.col("_power")).alias("watt"),
-        F.when(is_meter, F.col("_in")).alias("kwh_total_in"),
-        F.when(is_meter, F.col("_out")).alias("kwh_total_out"),
-        F.when(is_plug, F.col("_apower")).alias("watt_now"),
-        F.col("_watts").alias("watts"),
-        F.get(F.col("_watts"), 1).alias("watt_last"),
-        F.when(is_plug, wh_to_kwh("_total", KWH_DIGITS)).alias("kwh_total"),
-        "temperature",
-        reason.alias("reason"),
+        *messages.columns, F.lit("plug").alias("kind"), "device", "room", "minute_ts", epoch_to_utc("minute_ts").alias("time"), "watt_now",
+        watts.alias("watts"), F.get(watts, 1).alias("watt_last"), wh_to_kwh("_total", KWH_DIGITS).alias("kwh_total"), "temperature", reason.alias("reason"),
     )
 
 
+def classify(messages: DataFrame, devices: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Parse every subscribed message once and add its decoded values and reject reason.
+
+    Output columns: the message columns, ``kind`` ('meter' or 'plug'),
+    ``room``, ``time``, the value columns of both kinds, ``temperature``,
+    ``watts`` (the per-minute power array) and ``reason`` (null when the
+    message decodes). Repeated messages stay repeated. Each kind has a plan of
+    its own, so a filter on ``kind`` leaves the other kind unparsed.
+    """
+    subs = filter_topics(messages)
+    is_meter = F.col("topic") == METER_TOPIC
+    meter, plug = _classified_meter(subs.where(is_meter), zone), _classified_plug(subs.where(~is_meter), devices)
+    return meter.unionByName(plug, allowMissingColumns=True)
+
+
 def decoded_meter(classified: DataFrame) -> DataFrame:
     """Meter messages that decode: (seq, site_id, time, watt, kwh_total_in, kwh_total_out, received_at)."""
     ok = classified.filter((F.col("kind") == "meter") & F.col("reason").isNull())

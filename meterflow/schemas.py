@@ -118,10 +118,10 @@ MINUTE_REPORT = T.StructType([
 # numbers both arrive and nested objects can be checked one level at a time.
 PAYLOAD_TOP = "Time string, MT681 string, apower string, aenergy string, temperature string"
 METER_VALUES = "Total_in string, Power_cur string, Total_out string"
-# Both payload kinds in one schema; a payload it rejects is parsed level by level.
-PAYLOAD_FULL = (
-    "Time string, MT681 struct<Total_in: string, Power_cur: string, Total_out: string>, apower string, "
-    "aenergy struct<total: string, by_minute: array<string>, minute_ts: string>, temperature struct<tC: string>"
+# The whole payload of each kind; one that the schema rejects is parsed level by level.
+PAYLOAD_METER = "Time string, MT681 struct<Total_in: string, Power_cur: string, Total_out: string>"
+PAYLOAD_PLUG = (
+    "apower string, aenergy struct<total: string, by_minute: array<string>, minute_ts: string>, temperature struct<tC: string>"
 )
 PLUG_ENERGY = "total string, by_minute string, minute_ts string"
 PLUG_TEMPERATURE = "tC string"
