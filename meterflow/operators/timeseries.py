@@ -90,43 +90,35 @@ def counter_power(plus: str, minus: str | None = None, time: str = "time") -> Co
     return rate * 1000 * 3600
 
 
-def rolling_mean(df: DataFrame, keys: Sequence[str], col: str, out: str, rows: int, time: str = "time") -> DataFrame:
-    """Trailing mean of the non-null values of `col` over this row and ``rows - 1`` before it.
+def rolling_mean(df: DataFrame, keys: Sequence[str], means: dict[str, str], rows: int, time: str = "time") -> DataFrame:
+    """For each `means` item out <- col: trailing mean of the non-null values of `col` over this row and ``rows - 1`` before it.
 
     Rows, not time: a gap does not shorten the frame. Null when the frame has
-    no value. The frame may reach back across days; the last ``rows - 1``
-    rows of each day are carried forward through the day summary.
+    no value. The frame may reach back across days; the last ``rows - 1`` rows
+    of each day are carried forward through one day summary for all columns.
     """
     keys = list(keys)
     back = rows - 1
     df = with_chunk(df, time)
     w = _in_chunk(keys, time)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    df = (
-        df.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
-        .withColumn("_vals", F.collect_list(col).over(w.rowsBetween(-back, 0)))
-    )
-    tails = (
-        df.filter(F.col("_rn") > F.col("_n") - back)
-        .groupBy(*keys, CHUNK)
-        .agg(F.sort_array(F.collect_list(F.struct(F.col(time), F.col(col).alias("v")))).alias("_tail"))
-        .select(*keys, CHUNK, F.transform("_tail", lambda e: e["v"]).alias("_tail"))
-    )
-    carry = tails.select(
-        *keys,
-        CHUNK,
-        F.flatten(F.collect_list("_tail").over(_over_chunks(keys).rowsBetween(-back, -1))).alias("_carry"),
-    )
+    cols = {f"_c{k}": (out, col) for k, (out, col) in enumerate(means.items())}
+    df = df.withColumns({"_rn": F.row_number().over(w), "_n": F.count(F.lit(1)).over(whole)})
+    df = df.withColumns({f"{c}_vals": F.collect_list(col).over(w.rowsBetween(-back, 0)) for c, (_, col) in cols.items()})
+    row = F.struct(F.col(time), *[F.col(col).alias(c) for c, (_, col) in cols.items()])
+    tails = df.filter(F.col("_rn") > F.col("_n") - back).groupBy(*keys, CHUNK).agg(F.sort_array(F.collect_list(row)).alias("_tail"))
+    before = _over_chunks(keys).rowsBetween(-back, -1)
+    carry = tails.select(*keys, CHUNK, F.flatten(F.collect_list("_tail").over(before)).alias("_carry"))
     df = df.join(carry, [*keys, CHUNK], "left")
     need = F.greatest(F.lit(rows) - F.col("_rn"), F.lit(0))
-    carried = F.coalesce(F.col("_carry"), F.array().cast("array<double>"))
-    start = F.greatest(F.size(carried) - need + 1, F.lit(1))
-    before = F.when(need > 0, F.slice(carried, start, need)).otherwise(F.array().cast("array<double>"))
-    values = F.concat(F.filter(before, lambda v: v.isNotNull()), F.col("_vals"))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    mean = F.when(F.size(values) > 0, total / F.size(values))
-    return df.withColumn(out, mean).drop("_rn", "_n", "_vals", "_carry")
+
+    def mean(c: str) -> Column:
+        carried = F.coalesce(F.col("_carry").getField(c), F.array().cast("array<double>"))
+        earlier = F.when(need > 0, F.slice(carried, F.greatest(F.size(carried) - need + 1, F.lit(1)), need)).otherwise(F.array().cast("array<double>"))
+        values = F.concat(F.filter(earlier, lambda v: v.isNotNull()), F.col(f"{c}_vals"))
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values))
+
+    return df.withColumns({out: mean(c) for c, (out, _) in cols.items()}).drop("_rn", "_n", "_carry", *[f"{c}_vals" for c in cols])
 
 
 def fill_backward(df: DataFrame, keys: Sequence[str], col: str, out: str, time: str = "time") -> DataFrame:

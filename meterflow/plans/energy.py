@@ -11,7 +11,7 @@ from meterflow.constants import KWH_DIGITS, LOCAL_ZONE, REPORT_LOOKBACK_SECONDS,
 from meterflow.functions.scalars import clip_lower, round_half_even, row_min, watt_minutes_to_kwh
 from meterflow.operators.filters import filter_time
 from meterflow.operators.joins import align_days, align_minutes
-from meterflow.operators.timeseries import daily_first, daily_sum, drop_last_day, next_day_delta, total_positive, with_chunk
+from meterflow.operators.timeseries import daily_first, daily_sum, drop_last_day, next_day_delta, rolling_mean, total_positive, with_chunk
 from meterflow.plans.repair import fill_meter_gaps, fill_pv_gaps
 
 
@@ -93,13 +93,9 @@ def smooth_power(minutes: DataFrame, keys: Sequence[str] = ("site_id",), rows: i
     partitioned by site and day like every other and carries the previous
     rows across midnight.
     """
-    from meterflow.operators.timeseries import rolling_mean
-
     keys = list(keys)
     m = with_chunk(minutes.withColumn("_sum", F.col("meter") + F.col("pv")))
-    m = rolling_mean(m, keys, "_sum", "smooth_sum", rows)
-    m = rolling_mean(m, keys, "pv", "smooth_pv", rows)
-    return m.select(*keys, "time", "smooth_sum", "smooth_pv")
+    return rolling_mean(m, keys, {"smooth_sum": "_sum", "smooth_pv": "pv"}, rows).select(*keys, "time", "smooth_sum", "smooth_pv")
 
 
 def daily_table(meter: DataFrame, pv: DataFrame, keys: Sequence[str] = ("site_id",), zone: str = LOCAL_ZONE) -> DataFrame:

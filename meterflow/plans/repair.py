@@ -45,7 +45,7 @@ def pv_rate_smoothing(pv: DataFrame, keys: Sequence[str] = ("site_id",), rows: i
     steps; the mean over nine readings hides them.
     """
     derived = pv_counter_power(pv, keys)
-    smoothed = rolling_mean(derived, keys, "derived", "smoothed", rows)
+    smoothed = rolling_mean(derived, keys, {"smoothed": "derived"}, rows)
     return smoothed.withColumn("smoothed", round_half_even("smoothed", SMOOTHED_DIGITS))
 
 

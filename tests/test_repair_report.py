@@ -96,7 +96,7 @@ def test_carries_across_midnight_match_whole_series(spark):
             rows.append((1, t, rnd.choice([None, rnd.uniform(-5, 5)])))
         t += dt.timedelta(seconds=rnd.choice([10, 30, 60, 600, 7200]))
     df = spark.createDataFrame(rows, "site_id long, time timestamp, v double")
-    out = fill_backward(rolling_mean(with_previous(df, ["site_id"], ["v"]), ["site_id"], "v", "mean9", 9), ["site_id"], "v", "next")
+    out = fill_backward(rolling_mean(with_previous(df, ["site_id"], ["v"]), ["site_id"], {"mean9": "v"}, 9), ["site_id"], "v", "next")
     got = out.orderBy("time").toPandas()
     ref = pd.DataFrame(rows, columns=["site_id", "time", "v"]).sort_values("time").reset_index(drop=True)
     ref["prev_v"] = ref["v"].shift(1)
