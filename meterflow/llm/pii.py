@@ -4,9 +4,9 @@ Four kinds have a fixed form: e-mail addresses, IPv4 addresses, payment cards
 and international phone numbers. They are the seeds. A seed that follows a
 label ("mobile: +49 ...") or words ("my number is +49 ...") makes them a pattern. Patterns and the values
 they introduce form a graph: a pattern is as good as the values after it, a
-value as good as the patterns before it. After some rounds, values of the same
-kind that no fixed form covers ("mobile: 0171 ...") are taken from labels of
-high confidence.
+value as good as the patterns before it. Patterns of high confidence give new
+values that no fixed form covers ("mobile: 0171 ..."), and these give new
+patterns ("handy: 0171 ..."), until no pattern is added.
 
 Everything is SQL expressions and joins; only matches are shuffled, not texts.
 """
@@ -38,17 +38,19 @@ VALID = {
 }
 
 #: What introduces a value: a label with its sign, or the one or two words before it.
-WORD = r"\p{L}[\p{L}\p{N}_-]{0,30}+"
+WORD = r"\p{L}[\p{L}\p{N}_-]*+"
 LABEL = rf"(?<![\p{{L}}\p{{N}}_-])(?:{WORD}\x20?[:=#]\x20?|(?:{WORD}\x20)?{WORD}\x20)"
 
 #: A value is a number with all its groups of digits, or else a run without spaces that has a digit or an @.
-NUMBER = r"[+(]{0,2}[0-9](?:[\x20()./-]{0,3}[0-9]){3,18}+(?![\p{L}\p{N}@_])"
-LABELLED = rf"{LABEL}(?:{NUMBER}|(?=[^\s,;:=#]{{0,79}}[0-9@])[^\s,;:=#]{{4,80}})"
+NUMBER = r"[+(]{0,2}[0-9](?:[\x20()./-]{0,3}[0-9]){3,}+(?![\p{L}\p{N}@_])"
+LABELLED = rf"{LABEL}(?:{NUMBER}|(?=[^\s,;:=#0-9@]*+[0-9@])[^\s,;:=#]{{4,}}+)"
 
-#: Rounds of scoring, distinct seeds that a label needs, and the confidence that labels and values need.
-ROUNDS = 3
+#: Distinct known values that a pattern needs, and the mean score of its values that it needs.
 LEAST_SEEDS = 5
-CONFIDENCE = 0.8
+CONFIDENCE = 0.4
+
+#: Score of values that only a pattern makes known; those of a fixed form score 1, unknown ones 0.
+HEARSAY = 0.5
 
 
 def _located(text: Column, values: Column, pattern: str) -> Column:
@@ -93,23 +95,32 @@ def _discovered(found: DataFrame) -> DataFrame:
     mentions = found.select("_row", "_base", F.explode("_labelled").alias("m")).select("_row", "_base", "m.*")
     covering = F.filter("_base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
     mentions = materialize(mentions.withColumn("seed", F.get(covering, F.lit(0))["kind"]).drop("_base"))
-    graph = mentions.groupBy("label", "value").agg(F.max("seed").alias("seed"))
-    kinds = graph.where("seed is not null").groupBy("label", F.col("seed").alias("kind")).agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    # without enough seeds of a kind a label can never be trusted, so only the others enter the graph
-    edges = materialize(graph.join(kinds, "label").withColumn("score", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(0.0)))
-    if edges.isEmpty():
-        return mentions.where("false").select("_row", F.expr("array(struct(start, 0 as kind, end))").alias("_added"))
-    for _ in range(ROUNDS):
-        labels = edges.groupBy("label", "kind").agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"))
-        backed = edges.drop("trust").join(labels, ["label", "kind"])
-        values = backed.groupBy("value", "kind").agg(F.max("trust").alias("support"))
-        scored = backed.join(values, ["value", "kind"])
-        edges = scored.withColumn("score", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(F.col("support"))).drop("support")
-    trusted = edges.where((F.col("trust") >= CONFIDENCE) & (F.col("score") >= CONFIDENCE) & F.col("seed").isNull() & F.col("value").rlike("[0-9@]"))
-    added = mentions.where("seed is null").join(trusted.select("label", "value", "kind"), ["label", "value"])
+    graph = materialize(mentions.groupBy("label", "value").agg(F.max("seed").alias("seed")))
+    trusted = _trusted(graph)
+    added = mentions.where(F.col("seed").isNull() & F.col("value").rlike("[0-9@]")).join(trusted, "label")
     return added.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end"))).alias("_added"))
 
 
+def _trusted(graph: DataFrame) -> DataFrame:
+    """Patterns of high confidence (``label``, ``kind``) in a graph of ``label``, ``value`` and the ``seed`` kind of a value.
+
+    A pattern's trust is the mean score of its values, one unknown value added.
+    What is known only grows, so the rounds end when no pattern is added.
+    """
+    seeds = graph.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    sizes, known, before = graph.groupBy("label").agg(F.count(F.lit(1)).alias("n")), seeds, 0
+    while True:
+        votes = graph.join(known, "value").groupBy("label", "kind").agg(F.count(F.lit(1)).alias("known"), F.sum("score").alias("total"))
+        votes = votes.where(F.col("known") >= LEAST_SEEDS).join(sizes, "label").withColumn("trust", F.col("total") / (F.col("n") + 1))
+        best = votes.where(F.col("trust") >= CONFIDENCE).groupBy("label").agg(F.max(F.struct("trust", "kind")).alias("best"))
+        trusted = materialize(best.select("label", "best.*"))
+        count = trusted.count()
+        if count == before:
+            return trusted.select("label", "kind")
+        found = graph.where(F.col("seed").isNull()).join(trusted, "label").select("value", "kind", F.lit(HEARSAY).alias("score")).distinct()
+        known, before = materialize(seeds.unionByName(found)), count
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")

@@ -162,3 +162,38 @@ def test_repeated_rows_are_masked_once(spark):
     rows = [(1, "write to a@b.example"), (1, "write to a@b.example"), (None, "at c@d.example"), (1, "nothing")]
     got = pii.mask(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.text for r in got) == ["at <email>", "nothing", "write to <email>", "write to <email>"]
+
+
+def test_found_values_lead_to_further_patterns(spark):
+    """Numbers and labels made up for the test: 'handy' never stands before a fixed form, only before numbers that 'mobile' shows to be phones."""
+    rng = random.Random(8)
+    national = [f"0171 {rng.randrange(10**6, 10**7)}" for _ in range(12)]
+    texts = [f"mobile: +49 171 {rng.randrange(10**6, 10**7)}" for _ in range(60)]
+    texts += [f"mobile: {n}" for n in national] + [f"handy: {n}" for n in national] + [f"handy: 0160 {rng.randrange(10**6, 10**7)}"]
+    masked = pii.mask(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["mobile: <phone>"] * 72 + ["handy: <phone>"] * 13
+
+
+def test_whole_values_and_labels_of_any_length(spark):
+    label = "my_very_long_label_for_addresses_of_mail"
+    known = [f"{label}: somebody{k}@mail.example" for k in range(30)]
+    texts = [*known, f"{label}: {'z' * 300}1(at)mail.example now", f"{label}: " + "9" * 100_000]
+    rows = pii.mask(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{label}: <email>"] * 30 + [f"{label}: <email> now", f"{label}: <email>"]
+
+
+def test_recall_of_labelled_values(spark):
+    """Labelled numbers made up for the test, half of them in forms that only their label gives away."""
+    rng = random.Random(9)
+    filler = "we meet at the river in spring and talk about the garden".split()
+    texts, wanted = [], []
+    for _ in range(400):
+        plain = rng.random() < 0.5
+        number = f"0{rng.randrange(150, 180)}{rng.choice(['-', ' ', '/'])}{rng.randrange(10**6, 10**7)}" if plain else f"+49 {rng.randrange(150, 180)} {rng.randrange(10**6, 10**7)}"
+        before, after = (" ".join(rng.choices(filler, k=5)) for _ in range(2))
+        texts.append(f"{before}. {rng.choice(['Mobile', 'phone no', 'call'])}: {number}, {after}")
+        wanted.append(number)
+    rows = pii.mask(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    missed = [w for w, r in zip(wanted, rows, strict=True) if w in r.text]
+    assert not missed
+    assert all(r.text.startswith(t.split(".")[0]) and r.text.endswith(t.split(",")[-1]) for t, r in zip(texts, rows, strict=True))
