@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 
 from meterflow.llm import bpe, manifest, packing, quantize
-from tests.llm.test_codes_and_shares import odd_texts, spec  # noqa: F401
+from tests.llm.test_codes_and_shares import odd_texts
 
 
 # ---------------------------------------------------------------- packing
 
-def test_documents_are_packed_whole(spark, spec):  # noqa: F811
+def test_documents_are_packed_whole(spark, spec):
     rng = random.Random(1)
     texts = [None, "", *odd_texts(rng), *[" the inab" * rng.randrange(700) for _ in range(300)]]
     docs = spark.createDataFrame([(min(k, 300), t, 1) for k, t in enumerate(texts)], "doc_id long, text string, piece int")
