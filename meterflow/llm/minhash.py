@@ -10,11 +10,13 @@ Jaccard similarity of the sets, by which links are judged.
 
 Documents that agree in a whole band of registers are candidates. Within such
 a bucket each text is compared with two others first, its hub and a random one.
-Where that leaves several classes in a bucket, texts are compared if they share
-a rare shingle, and what counts as rare is widened until no pair that was not
-compared can reach the threshold. So a template that fills a bucket costs no
-comparison of all its texts, and closer pairs among them are found. Links are
-the pairs whose exact Jaccard similarity of shingles reaches the threshold.
+Where that leaves several classes in a bucket, texts with the same shared
+passages are represented by the smallest of them, and representatives are
+compared if they share a rare passage. What counts as rare is widened until no
+pair that was not compared can reach the threshold. So a template that fills a
+bucket costs no comparison of all its texts, and closer pairs among them are
+found. Links are the pairs whose exact Jaccard similarity of shingles reaches
+the threshold.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import map_batches, mix, slices, span_hashes, words
@@ -38,7 +40,7 @@ THRESHOLD = 0.8
 BANDS = 24
 BAND_ROWS = 5
 
-#: A shingle in more texts than this does not make two of them candidates at first; each round widens it by the factor.
+#: A passage in more texts than this does not make two of them candidates at first; each round widens it by the factor.
 RARE = 32
 WIDER = 8
 
@@ -144,47 +146,100 @@ def _elements(sets: DataFrame) -> DataFrame:
     return map_batches(sets.select("id", "shingles"), run, "id long, shingle long")
 
 
-def _classed(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several classes, with the ``class`` of each text."""
+def _unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts (``id``, ``class``) in buckets (``band``, ``code``) that hold several classes."""
     rows = rows.join(found.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
     mixed = rows.groupBy("band", "code").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    return rows.join(mixed.select("band", "code"), ["band", "code"], "left_semi")
+    return rows.join(mixed.select("band", "code"), ["band", "code"], "left_semi").select("id", "class").distinct()
 
 
-def _remaining(rows: DataFrame, sets: DataFrame, links: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """Components after all pairs of bucket members (``band``, ``code``, ``id``) that can still join two classes.
+def _common(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``common``, the weight of the parts that both texts of a pair (``a``, ``b``) hold."""
 
-    The first common shingle of a linked pair, rarest first, is among the first
-    (1 - threshold) of both texts. A pair without a common rare shingle differs
-    in all its rare ones, so it is out of reach unless they are few.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = []
+            for x, y, weights in zip(batch.column("x"), batch.column("y"), batch.column("weights"), strict=True):
+                _, at, _ = np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True, return_indices=True)
+                common.append(int(weights.values.to_numpy()[at].sum()))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(common, pa.int64())], names=["a", "b", "common"])
+
+    x = texts.select(F.col("id").alias("a"), F.col("parts.list").alias("x"), F.col("parts.weight").alias("weights"))
+    y = texts.select(F.col("id").alias("b"), F.col("parts.list").alias("y"))
+    return map_batches(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "weights"), run, "a long, b long, common long")
+
+
+def _shared_parts(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Texts (``id``, ``class``, ``size``) with the ``parts`` they share with others, if those can reach the threshold.
+
+    Entries (``id``, ``part``, ``weight``) held by exactly the same texts become
+    one part, so a passage counts as one however long it is.
     """
-    rare = RARE
+    lists = entries.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("list")).where("n > 1")
+    merged = entries.join(lists, "part").groupBy("id", "n", "list").agg(F.sum("weight").alias("weight"))
+    parts = merged.groupBy("id").agg(F.sum("weight").alias("shared"), F.sort_array(F.collect_list(F.struct("n", "list", "weight"))).alias("parts"))
+    return parts.join(texts, "id").where(F.col("shared") >= F.col("size") * threshold - 1e-6)
+
+
+def _remaining_links(texts: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all of `texts` (``id``, ``class``) which a chain of similar texts joins.
+
+    Texts that share the same parts with others differ only in what nobody
+    else has. The smallest of them is at least as similar to any other text as
+    they are, so it stands for them: only such representatives are compared, by
+    the rarest parts they have in common. Then parts that were rare enough to
+    be compared are left out, and the rest is merged and represented anew.
+
+    At the end each text gets the partner that leaves it most room: the size up
+    to which a text with its parts is linked. If that partner is too far, all are.
+    """
+    reach = 1 + 1 / threshold
+    texts = sets.join(texts, "id").select("id", "class", (F.octet_length("shingles") / 8).cast("long").alias("size"))
+    entries = _elements(sets.join(texts, "id", "left_semi")).select("id", F.col("shingle").alias("part"), F.lit(1).cast("long").alias("weight"))
+    levels, rare = [], RARE
     while True:
-        rows = materialize(_classed(rows, found))
-        if rows.isEmpty():
-            return found
-        texts = rows.select("id", "class").distinct()
-        elements = _elements(sets.join(texts, "id", "left_semi"))
-        counted = elements.join(elements.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
-        few = F.collect_list(F.when(F.col("n") <= rare, F.struct("n", "shingle")))
-        ranked = materialize(counted.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.sort_array(few).alias("few")).join(texts, "id"))
-
-        prefix = F.slice("few", F.lit(1), (F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1).cast("int"))
-        keys = ranked.select("id", "class", "size", F.explode(prefix).alias("key")).where("key.n > 1").select("id", "class", "size", "key.shingle")
+        level = materialize(_shared_parts(entries, texts, threshold).withColumn("h1", F.xxhash64("parts")).withColumn("h2", F.xxhash64("parts", F.lit(1))))
+        if level.isEmpty():
+            break
+        alike = level.groupBy("h1", "h2").agg(F.min(F.struct("size", "id")).alias("least"), F.min("class").alias("low"), F.max("class").alias("high"))
+        members = materialize(level.select("id", "size", "shared", "class", "h1", "h2").join(alike, ["h1", "h2"]).drop("h1", "h2"))
+        # a representative of several classes has none, so that it is compared with all
+        chosen = members.where("id = least.id").select("id", F.when(F.col("low") == F.col("high"), F.col("low")).alias("class"))
+        chosen = level.drop("class").join(chosen, "id")
+
+        upto = F.sum("part.weight").over(Window.partitionBy("id").orderBy("part.n", "part.list")) - F.col("part.weight")
+        keys = chosen.select("id", "class", "size", "shared", F.explode("parts").alias("part")).withColumn("before", upto)
+        keys = keys.where((F.col("part.n") <= rare) & (F.col("before") <= F.col("shared") - F.ceil(F.col("size") * threshold - 1e-6)))
+        keys = keys.select("id", "class", "size", "part.list")
         x, y = keys.alias("x"), keys.alias("y")
         close = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-6
-        pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.class") != F.col("y.class")) & close)
-        more = materialize(_verified(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets, threshold))
-        if not more.isEmpty():
-            links = links.union(more)
-            found = components(links)
-
-        own = rows.drop("class").join(ranked.select("id", F.size("few").alias("own"), (F.col("size") - F.size("few")).alias("common")), "id")
-        least = own.groupBy("band", "code").agg(F.min("own").alias("least"))
-        reach = F.col("own") + F.col("least") <= F.col("common") * (1 / threshold - 1) + 1e-6
-        rows = own.join(least, ["band", "code"]).where(reach & (F.col("common") > 0)).select("band", "code", "id")
+        apart = F.coalesce(F.col("x.class") != F.col("y.class"), F.lit(True))
+        pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id")) & apart & close)
+        pairs = _common(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), level)
+        sizes = lambda name: members.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"))
+        pairs = pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(F.col("common") * reach >= F.col("a_size") + F.col("b_size") - 1e-6)
+        levels.append((members, materialize(pairs)))
+
+        texts = chosen.select("id", "class", "size")
+        entries = chosen.select("id", F.explode("parts").alias("part")).where(F.col("part.n") > rare).select("id", F.col("part.list").alias("part"), "part.weight")
         rare *= WIDER
 
+    best = texts.sparkSession.createDataFrame([], "id long, best struct<room: double, partner: long>")
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    room = lambda common, size, partner: F.struct((F.col(common) * reach - F.col(size)).alias("room"), F.col(partner).alias("partner"))
+    for members, pairs in reversed(levels):
+        ways = pairs.select(F.col("a").alias("id"), room("common", "b_size", "b").alias("best"))
+        ways = ways.union(pairs.select(F.col("b").alias("id"), room("common", "a_size", "a").alias("best"))).union(best)
+        ways = ways.groupBy("id").agg(F.max("best").alias("best"))
+        others = members.where("id <> least.id")
+        within = others.select("id", room("shared", "least.size", "least.id").alias("best"))
+        second = others.groupBy(F.col("least.id").alias("id")).agg(F.max(room("shared", "size", "id")).alias("best"))
+        through = others.select(F.col("id").alias("member"), F.col("least.id").alias("id")).join(ways, "id").select(F.col("member").alias("id"), "best")
+        best = materialize(ways.union(within).union(second).union(through).groupBy("id").agg(F.max("best").alias("best")))
+        near = best.join(members.select("id", "size"), "id").where(F.col("size") <= F.col("best.room") + 1e-6)
+        links = links.union(pairs.select("a", "b")).union(near.select("id", "best.partner"))
+    return links
+
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Return (``id``, ``class_id``) for every row: the smallest id of its class of near duplicates.
@@ -221,7 +276,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     if not more.isEmpty():
         links = links.union(more)
         found = components(links)
-    found = _remaining(placed.where("id <> hub").select("band", "code", "id"), sets, links, found, threshold)
+    rest = materialize(_unsettled(placed.where("id <> hub").select("band", "code", "id"), found))
+    if not rest.isEmpty():
+        found = components(links.union(_remaining_links(rest, sets, threshold)))
 
     firsts = signed.where("size(bands) > 0").groupBy("h1", "h2").agg(F.min("id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
     firsts = firsts.select("h1", "h2", F.coalesce("component", "first").alias("class_id"))

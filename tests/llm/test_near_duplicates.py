@@ -72,6 +72,23 @@ def test_closer_pairs_within_a_large_template(spark, monkeypatch):
     assert got == smallest(sets, links) and len(set(got.values())) > 200
 
 
+def test_texts_that_differ_only_in_words_of_their_own(spark, monkeypatch):
+    """Passages that fill buckets without linking all their texts; a text may be linked only through one of another passage."""
+    monkeypatch.setattr(minhash, "RARE", 4)
+    rng = random.Random(13)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for _ in range(6):
+        passage, further = prose(200), prose(12)
+        for _ in range(50):
+            shared = passage[: rng.choice([185, 200])] + further * rng.randrange(2)
+            rows.append((len(rows), " ".join(shared + prose(rng.randrange(18, 50)))))
+    sets = {k: shingle_set(t) for k, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    got = {r.id: r.class_id for r in minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == smallest(sets, links) and 20 < len(set(got.values())) < 290
+
+
 def test_repeated_passages_do_not_hide_near_duplicates(spark):
     rng = random.Random(12)
     prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
