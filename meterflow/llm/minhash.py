@@ -210,9 +210,10 @@ def _remaining_links(texts: DataFrame, sets: DataFrame, threshold: float) -> Dat
         upto = F.sum("part.weight").over(Window.partitionBy("id").orderBy("part.n", "part.list")) - F.col("part.weight")
         keys = chosen.select("id", "class", "size", "shared", F.explode("parts").alias("part")).withColumn("before", upto)
         keys = keys.where((F.col("part.n") <= rare) & (F.col("before") <= F.col("shared") - F.ceil(F.col("size") * threshold - 1e-6)))
-        keys = keys.select("id", "class", "size", "part.list")
+        keys = keys.select("id", "class", "size", "part.list", (F.col("shared") - F.col("before")).alias("left"))
         x, y = keys.alias("x"), keys.alias("y")
-        close = F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * threshold - 1e-6
+        # nothing before the first common part is common, so the rest has to be enough
+        close = F.least("x.left", "y.left") * reach >= F.col("x.size") + F.col("y.size") - 1e-6
         apart = F.coalesce(F.col("x.class") != F.col("y.class"), F.lit(True))
         pairs = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id")) & apart & close)
         pairs = _common(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), level)
