@@ -51,6 +51,13 @@ def slices(column: pa.Array, at_most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def row_runs(batch: pa.RecordBatch, at_most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of equally many rows that have about `at_most` bytes on average; an empty batch stays one."""
+    rows = max(1, batch.num_rows * at_most // max(batch.nbytes, 1))
+    for first in range(0, max(batch.num_rows, 1), rows):
+        yield batch.slice(first, rows)
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of data[start:end] for many spans; data holds bytes or 64-bit hashes.
 
@@ -102,13 +109,18 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def add_columns(docs: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: list[T.StructField]) -> DataFrame:
-    """Append columns that `compute` makes from each Arrow batch; input columns of the same names are replaced."""
+    """Append columns that `compute` makes from runs of rows; input columns of the same names are replaced.
+
+    Spark sends thousands of texts in a batch. What is made from them would take
+    several times their size, in the Python worker and again where Spark reads it.
+    """
     taken = {f.name.lower() for f in fields}
     base = docs.select(*[docs[c] for c in docs.columns if c.lower() not in taken])
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=[*batch.schema.names, *names])
+            for rows in row_runs(batch):
+                yield pa.RecordBatch.from_arrays([*rows.columns, *compute(rows)], names=[*rows.schema.names, *names])
 
     return map_batches(base, run, T.StructType([*base.schema.fields, *fields]))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -58,7 +58,12 @@ class Codec:
         self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.long = re.compile(rf"[^{SPACE}]{{{leaf_chars + 1},}}|[{SPACE}]{{{leaf_chars + 1},}}")
         self.space = re.compile(rf"[{SPACE}]")
-        self.unsplit = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """For long stretches of white space only; few tables have any, and it takes as much memory as `core`."""
+        return tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """Token ids; strings of added tokens in the text become those tokens."""

@@ -33,6 +33,9 @@ TABLE_ENTRIES = 1_000_000
 
 ORDER = 3
 
+#: Bytes of text that are scored together; each takes about 50 bytes of memory, and 12 more for each language.
+SCORED_BYTES = 1 << 18
+
 
 @dataclass
 class LanguageModel:
@@ -147,7 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         m, best, score = shared.value, [], []
-        for _, data, offsets in slices(batch.column(text)):
+        for _, data, offsets in slices(batch.column(text), SCORED_BYTES):
             lengths = m.lengths(data, offsets)
             best.append(lengths.argmin(1))
             score.append(1 / np.exp(np.minimum(lengths.min(1, keepdims=True) - lengths, 0)).sum(1))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import map_batches, mix, slices, span_hashes, words
+from meterflow.llm.arrays import map_batches, mix, row_runs, slices, span_hashes, words
 from meterflow.llm.links import components
 from meterflow.session import materialize
 
@@ -84,7 +84,7 @@ def bands(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Return (``id``, ``h1``, ``h2``, ``bands``): a digest of each text, and band hashes; none without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in row_runs(whole)):
             lists = []
             for _, data, offsets in slices(batch.column("text")):
                 number, hashes = shingles(data, offsets)
@@ -122,7 +122,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in row_runs(whole)):
             sets = []
             for _, data, offsets in slices(batch.column("text")):
                 number, hashes = shingles(data, offsets)

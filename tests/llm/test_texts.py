@@ -4,8 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import types as T
 
-from meterflow.llm import fuzzy, language, pii
+from meterflow.llm import arrays, fuzzy, language, pii
 
 ENGLISH = "the house of my friend is near the river and we walk there with her dog when it does not rain".split()
 GERMAN = "das haus von meinem freund ist nahe dem fluss und wir gehen dort mit ihrem hund wenn es nicht regnet".split()
@@ -29,6 +31,15 @@ def test_language_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_texts_are_worked_on_in_small_runs(spark):
+    """However many texts Spark sends at once, what is made from them at a time stays small."""
+    df = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('text ', 400) || id AS text")
+    sized = arrays.add_columns(df, lambda rows: [pa.array([rows.nbytes] * rows.num_rows, pa.int64())], [T.StructField("together", T.LongType())])
+    got = sized.collect()
+    assert [(r.id, r.text) for r in got] == [(k, "text " * 400 + str(k)) for k in range(3000)]
+    assert max(r.together for r in got) <= 1.1 * arrays.SLICE_BYTES
+
+
 def test_language_probabilities_sum_to_one():
     model = language.fit([("en", prose(random.Random(2), ENGLISH, 300)), ("de", "äöü ß")])
     total = np.exp(-model.cost.astype(float)).reshape(-1, model.symbols, 2).sum(1)
