@@ -61,7 +61,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     spec = bpe.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), spec), spec)
+    # dealt out in between, as both steps in one task would take two Python workers, each with the vocabulary
+    coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), spec).repartition("doc_id")
+    coded = bpe.decode(coded, spec)
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that numpy handles at a time; temporaries take up to about 40 times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: True for the bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATOR = np.zeros(256, bool)

@@ -132,7 +132,9 @@ def fit(texts: list[tuple[str, str]], table_entries: int = TABLE_ENTRIES) -> Lan
         where[seen] = base + np.arange(len(seen))
         cost = table if order == 0 else np.concatenate([cost, table])
         parents, rows = where, len(cost)
-    flat = -np.log(np.maximum(cost, 1e-12)).astype(np.float32).reshape(-1, len(languages))
+    np.maximum(cost, 1e-12, out=cost)  # in place, as the table is the largest thing the driver holds
+    np.log(cost, out=cost)
+    flat = np.negative(cost, out=cost).astype(np.float32).reshape(-1, len(languages))
     return LanguageModel(languages, n, symbol, parents.astype(np.int32), flat)
 
 

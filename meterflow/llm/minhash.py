@@ -225,8 +225,10 @@ def _remaining_links(texts: DataFrame, sets: DataFrame, threshold: float) -> Dat
         entries = chosen.select("id", F.explode("parts").alias("part")).where(F.col("part.n") > rare).select("id", F.col("part.list").alias("part"), "part.weight")
         rare *= WIDER
 
-    best = texts.sparkSession.createDataFrame([], "id long, best struct<room: double, partner: long>")
-    links = texts.sparkSession.createDataFrame([], "a long, b long")
+    # empty tables made by Spark itself; rows from Python, even none, would start further Python workers that stay
+    none = texts.sparkSession.range(0)
+    best = none.selectExpr("id", "cast(null as struct<room: double, partner: long>) as best")
+    links = none.selectExpr("id as a", "id as b")
     room = lambda common, size, partner: F.struct((F.col(common) * reach - F.col(size)).alias("room"), F.col(partner).alias("partner"))
     for members, pairs in reversed(levels):
         ways = pairs.select(F.col("a").alias("id"), room("common", "b_size", "b").alias("best"))

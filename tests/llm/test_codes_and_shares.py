@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -166,6 +167,17 @@ def test_pipeline_applies_every_stage(spark, spec, tmp_path, monkeypatch):
         assert stage(spark, docs.limit(0), None).count() == 0
 
 
+def test_no_task_needs_two_workers_with_the_vocabulary(spark, spec, tmp_path, monkeypatch):
+    """Encoding and decoding in one task would hold it twice, in Python workers that later steps keep."""
+    (tmp_path / "byte_bpe_50k.json").write_text(spec)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(k, "en", None, text) for k, text in enumerate([None, "", "the inab", "ä" * 9])]
+    coded = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, lang string, source string, text string"), "")
+    steps = re.findall("MapInArrow|Exchange", coded._jdf.queryExecution().executedPlan().toString())
+    assert steps == ["MapInArrow", "Exchange", "MapInArrow"]
+    assert sorted((r.doc_id, r.exact) for r in coded.collect()) == [(k, True) for k in range(4)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer files")
 def test_ids_of_the_full_vocabulary():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
